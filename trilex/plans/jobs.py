@@ -256,6 +256,18 @@ def top_words_by_frequency(spark: SparkSession, data_dir: str, k: int = 1000) ->
     return ranked.select("rank", "word", "n", (F.col("n") / F.col("c0")).alias("share"))
 
 
+def unigram_table_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the saved unigram table with totals recomputed from saved trigrams."""
+    trigrams = _saved_trigrams(spark, data_dir, "unigram_check")
+    lines = _unigram_lines(spark, data_dir)
+    return checks.unigram_table_check(
+        saved.unigram_counts_from_lines(lines),
+        saved.unigram_total_from_lines(lines),
+        counts.unigram_counts(trigrams),
+        counts.total_word_count(trigrams),
+    )
+
+
 def with_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved trigrams with n3, n2 and the interpolation weights k3, k2."""
     trigrams = _saved_trigrams(spark, data_dir, "with_weights")
