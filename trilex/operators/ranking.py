@@ -108,6 +108,9 @@ def number_in_order(
     With no group columns the number is the row's position in the whole order.
     """
     spark = df.sparkSession
+    # Arrow turns NaN into null on the way back from pandas; flag NaNs to restore them.
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    df = df.select("*", *[F.isnan(c).alias(f"_nan_{c}") for c in floats])
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType(
         ranged.schema.fields
@@ -134,8 +137,16 @@ def number_in_order(
     carry_df = spark.createDataFrame(carries, carry_schema)
     joined = numbered.join(F.broadcast(carry_df), [_PART, *group_cols], "left")
     number = F.col(out_col) + F.coalesce(F.col(_CARRY), F.lit(0))
-    cols = [c for c in numbered.columns if c not in (_PART, _POS)]
-    return joined.select(*[number.alias(c) if c == out_col else F.col(c) for c in cols])
+
+    def restored(c: str) -> Column:
+        if c == out_col:
+            return number.alias(c)
+        if c in floats:
+            return F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    hidden = {_PART, _POS, *[f"_nan_{c}" for c in floats]}
+    return joined.select(*[restored(c) for c in numbered.columns if c not in hidden])
 
 
 def rank_continuations(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

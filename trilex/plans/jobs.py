@@ -159,12 +159,14 @@ def suffix_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_prefix_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus trigrams with n3 and their leading-pair total c2."""
-    return statistics.with_prefix_count(_corpus_trigrams(spark, data_dir, "with_prefix_count"))
+    trigrams = _corpus_trigrams(spark, data_dir, "with_prefix_count")
+    return statistics.with_prefix_count(trigrams).select(*WORDS, "n3", "c2")
 
 
 def with_suffix_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus trigrams with n3 and their trailing-pair total n2."""
-    return statistics.with_suffix_count(_corpus_trigrams(spark, data_dir, "with_suffix_count"))
+    trigrams = _corpus_trigrams(spark, data_dir, "with_suffix_count")
+    return statistics.with_suffix_count(trigrams).select(*WORDS, "n3", "n2")
 
 
 def trigram_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def lines_with_positions(spark, path: str) -> DataFrame:
     numbered, and each file's offset is the line count of the files before it
     (one row per file, broadcast).
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part_file"),
         F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines"),
         (F.col("value") == "").alias("empty"),
