@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from trilex.functions.order import words_order
+from trilex.functions.order import words_keys, words_order
 from trilex.operators import counts, ranking, records, scoring, statistics
 
 TRI_SCHEMA = "w1 string, w2 string, w3 string, n3 long"
@@ -132,7 +132,7 @@ def test_word_order_star_first_then_utf16(spark):
     words = ["*", "", "!", "**", "B", "a", "א", "\U0001F600", "שׁ"]
     df = spark.createDataFrame([(w,) for w in reversed(words)], "w string")
     assert [r.w for r in df.orderBy(*words_order("w")).collect()] == words
-    positioned = ranking.with_position(df, words_order("w")).orderBy("position").collect()
+    positioned = ranking.with_position(df, words_keys("w")).orderBy("position").collect()
     assert [(r.position, r.w) for r in positioned] == list(enumerate(words, 1))
 
 

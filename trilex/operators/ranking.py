@@ -5,7 +5,7 @@ A window sends every row of a context to one task, so one hot context (a
 large share of the corpus) becomes one straggler that sorts and buffers all of
 it. Instead the rows are range-partitioned on the full order (context, then
 score, then w3), which cuts a hot context into several partitions of normal
-size, and each sorted partition is walked once:
+size, and each sorted partition is walked once, as Arrow batches:
 
 1. every task numbers the rows of each context run within its partition;
 2. a per-partition summary (first and last context, last row number) is tiny,
@@ -27,56 +27,72 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trilex.functions.order import (
-    continuation_order,
+    SortKey,
+    continuation_keys,
+    with_sort_keys,
     within_context_order,
-    word_struct_key,
-    words_order,
+    word_sort_key,
+    words_keys,
 )
 
 CONTEXT = ("w1", "w2")
 _PART, _POS, _CARRY = "_part", "_pos", "_carry"
 
 
+def _changed(col: pa.Array) -> np.ndarray:
+    """For rows 1..n-1: does the value differ from the row before (nulls equal)?"""
+    n = len(col)
+    if n < 2:
+        return np.zeros(0, dtype=bool)
+    cur, prev = col.slice(1), col.slice(0, n - 1)
+    differ = pc.fill_null(pc.not_equal(cur, prev), False)
+    null_change = pc.xor(pc.is_null(cur), pc.is_null(prev))
+    return np.asarray(pc.or_(differ, null_change).to_numpy(zero_copy_only=False), dtype=bool)
+
+
 def _run_numbers(group_cols: Sequence[str], out_col: str):
-    """mapInPandas body: number rows within runs of equal group values."""
+    """mapInArrow body: number rows within runs of equal group values.
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Works on Arrow record batches directly: comparisons run in Arrow's
+    compute kernels and the input columns are passed through untouched.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
         pos = 0
         prev_key: tuple | None = None
         prev_rank = 0
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
+            new = np.zeros(n, dtype=bool)
+            first = tuple(batch.column(c)[0].as_py() for c in group_cols)
+            new[0] = prev_key is None or first != prev_key
+            for c in group_cols:
+                new[1:] |= _changed(batch.column(c))
             idx = np.arange(n, dtype=np.int64)
-            same = np.ones(n, dtype=bool)
-            for i, c in enumerate(group_cols):
-                col = pdf[c].to_numpy(dtype=object)
-                before = np.empty(n, dtype=object)
-                before[1:] = col[:-1]
-                before[0] = prev_key[i] if prev_key is not None else object()
-                same &= np.asarray(col == before, dtype=bool)
-            if prev_key is None:
-                same[0] = False
-            start = np.maximum.accumulate(np.where(~same, idx, -1))
+            start = np.maximum.accumulate(np.where(new, idx, -1))
             rank = np.where(start >= 0, idx - start + 1, prev_rank + idx + 1)
-            out = pdf.copy()
-            out[_PART] = np.int32(part)
-            out[_POS] = pos + idx
-            out[out_col] = rank.astype(np.int64)
-            prev_key = tuple(pdf[c].iloc[-1] for c in group_cols)
+            columns = list(batch.columns) + [
+                pa.array(np.full(n, part, dtype=np.int32)),
+                pa.array(pos + idx),
+                pa.array(rank.astype(np.int64)),
+            ]
+            names = list(batch.schema.names) + [_PART, _POS, out_col]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            prev_key = tuple(batch.column(c)[n - 1].as_py() for c in group_cols)
             prev_rank = int(rank[-1])
             pos += n
-            yield out
 
     return number
 
@@ -99,19 +115,18 @@ def _carries(summaries: list, group_cols: Sequence[str]) -> list[tuple]:
 
 
 def number_in_order(
-    df: DataFrame, order: Sequence[Column], group_cols: Sequence[str], out_col: str
+    df: DataFrame, keys: list[SortKey], group_cols: Sequence[str], out_col: str
 ) -> DataFrame:
-    """Number rows 1.. within each group, following ``order`` (which must start
-    with the group columns and end in a total order); the result is globally
-    sorted and range-partitioned on ``order``.
+    """Number rows 1.. within each group, following sort ``keys`` (which must
+    start with the group order and end in a total order); the result is
+    globally sorted and range-partitioned on the keys.
 
     With no group columns the number is the row's position in the whole order.
+    The keys are computed once per row before the sort, not per comparison.
     """
     spark = df.sparkSession
-    # Arrow turns NaN into null on the way back from pandas; flag NaNs to restore them.
-    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    df = df.select("*", *[F.isnan(c).alias(f"_nan_{c}") for c in floats])
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed, orders, key_names = with_sort_keys(df, keys)
+    ranged = keyed.repartitionByRange(*orders).sortWithinPartitions(*orders).drop(*key_names)
     schema = T.StructType(
         ranged.schema.fields
         + [
@@ -120,7 +135,7 @@ def number_in_order(
             T.StructField(out_col, T.LongType(), False),
         ]
     )
-    numbered = ranged.mapInPandas(_run_numbers(list(group_cols), out_col), schema)
+    numbered = ranged.mapInArrow(_run_numbers(list(group_cols), out_col), schema)
     numbered = numbered.checkpoint(eager=True)
     summary = numbered.groupBy(_PART).agg(
         F.min_by(F.struct(*[F.col(c) for c in group_cols], F.lit(0).alias("_")), _POS).alias("first"),
@@ -138,15 +153,8 @@ def number_in_order(
     joined = numbered.join(F.broadcast(carry_df), [_PART, *group_cols], "left")
     number = F.col(out_col) + F.coalesce(F.col(_CARRY), F.lit(0))
 
-    def restored(c: str) -> Column:
-        if c == out_col:
-            return number.alias(c)
-        if c in floats:
-            return F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c)
-        return F.col(c)
-
-    hidden = {_PART, _POS, *[f"_nan_{c}" for c in floats]}
-    return joined.select(*[restored(c) for c in numbered.columns if c not in hidden])
+    cols = [c for c in numbered.columns if c not in (_PART, _POS)]
+    return joined.select(*[number.alias(c) if c == out_col else F.col(c) for c in cols])
 
 
 def rank_continuations(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -154,18 +162,18 @@ def rank_continuations(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The output is in published order: groups, w1, w2 (word order), rank.
     """
-    ranked = number_in_order(scores, continuation_order(tuple(by)), [*by, *CONTEXT], "rank")
+    ranked = number_in_order(scores, continuation_keys(tuple(by)), [*by, *CONTEXT], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def with_position(df: DataFrame, order: Sequence[Column], col: str = "position") -> DataFrame:
-    """Add the 1-based place of each row in ``order``, computed in parallel."""
-    return number_in_order(df, order, [], col)
+def with_position(df: DataFrame, keys: list[SortKey], col: str = "position") -> DataFrame:
+    """Add the 1-based place of each row in the order of ``keys``, computed in parallel."""
+    return number_in_order(df, keys, [], col)
 
 
 def sort_grams(df: DataFrame, by: Sequence[str] = ("w1", "w2", "w3")) -> DataFrame:
     """Rows in word order over ``by``, with their place as ``position``."""
-    return with_position(df, words_order(*by))
+    return with_position(df, words_keys(*by))
 
 
 def top_continuations(scores: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -186,6 +194,6 @@ def collapse_ties(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A grouped min, so a context with many equal scores is reduced map-side.
     """
     kept = scores.groupBy(*by, *CONTEXT, "score").agg(
-        F.min_by("w3", word_struct_key("w3")).alias("w3")
+        F.min_by("w3", word_sort_key("w3")).alias("w3")
     )
     return kept.select(*by, "w1", "w2", "w3", "score")

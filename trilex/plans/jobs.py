@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.functions import parse
-from trilex.functions.order import words_order, word_struct_key
+from trilex.functions.order import with_sort_keys, word_sort_key, words_keys
 from trilex.operators import checks, counts, prediction, ranking, records, scoring, sketches, statistics
 from trilex.plans import model
 from trilex.plans.staging import stage
@@ -217,9 +217,10 @@ def vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_contexts_top100(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k contexts with the largest totals, ties in word order."""
     pairs = _usable(spark, data_dir).groupBy("w1", "w2").agg(F.sum("n").cast("long").alias("c2"))
-    order = [F.col("c2").desc(), *words_order("w1", "w2")]
-    top = pairs.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "w1", "w2", "c2")
+    keyed, order, _ = with_sort_keys(pairs, [(F.col("c2"), False), *words_keys("w1", "w2")])
+    top = keyed.orderBy(*order).limit(k)
+    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "w1", "w2", "c2")
+    return ranked
 
 
 # ---------------------------------------------------------------- saved counts
@@ -251,8 +252,8 @@ def top_words_by_frequency(spark: SparkSession, data_dir: str, k: int = 1000) ->
     """The k most frequent words of a saved trigram table, with their share."""
     trigrams = _saved_trigrams(spark, data_dir, "top_words")
     unigrams = counts.unigram_counts(trigrams)
-    order = [F.col("n").desc(), *words_order("word")]
-    top = unigrams.orderBy(*order).limit(k)
+    keyed, order, _ = with_sort_keys(unigrams, [(F.col("n"), False), *words_keys("word")])
+    top = keyed.orderBy(*order).limit(k)
     ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "n")
     ranked = ranked.crossJoin(F.broadcast(counts.total_word_count(trigrams)))
     return ranked.select("rank", "word", "n", (F.col("n") / F.col("c0")).alias("share"))
@@ -405,7 +406,7 @@ def top_k_continuations(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 def context_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per context: continuations, total, score mass and the best word."""
     scored = scoring.scored_statistics(_saved_trigrams(spark, data_dir, "fanout"))
-    best_key = F.struct(F.isnan("score"), -F.col("score"), word_struct_key("w3"))
+    best_key = F.struct(F.isnan("score"), -F.col("score"), word_sort_key("w3"))
     per = scored.groupBy("w1", "w2").agg(
         F.count(F.lit(1)).cast("long").alias("continuations"),
         F.sum("n3").cast("long").alias("c2"),

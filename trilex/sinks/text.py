@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trilex.functions.order import RESERVED_WORD, continuation_order
+from trilex.functions.order import RESERVED_WORD, continuation_keys, sort_by_keys, with_sort_keys
 
 
 def gram_line(words: list[str], value: str) -> Column:
@@ -59,10 +59,11 @@ def write_ranked_model(ranked: DataFrame, path: str, single_file: bool = False,
     first. Otherwise the rows are sorted here. ``single_file`` writes one file,
     which serializes the write and is meant for small models.
     """
-    if not ordered:
-        ranked = ranked.orderBy(*continuation_order())
     if single_file:
-        ranked = ranked.repartition(1).sortWithinPartitions(*continuation_order())
+        keyed, orders, names = with_sort_keys(ranked, continuation_keys())
+        ranked = keyed.repartition(1).sortWithinPartitions(*orders).drop(*names)
+    elif not ordered:
+        ranked = sort_by_keys(ranked, continuation_keys())
     ranked.select(gram_line(["w1", "w2", "w3"], "score")).write.mode("overwrite").text(path)
 
 
