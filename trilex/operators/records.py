@@ -32,13 +32,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_records(lines: DataFrame, key: str = "record_no") -> DataFrame:
-    """Keep one row per record key; redelivered copies are identical.
-
-    The shuffle is on the record key, which is spread evenly whatever the
-    content of the lines, so no task receives a hot word or context.
+def dedupe_records(rows: DataFrame) -> DataFrame:
+    """Keep one row per record; redelivered copies are identical rows.
+
+    Copies repeat the record key and everything else, so a distinct over all
+    columns keeps exactly one row per record key. Grouping on the columns
+    themselves keeps the aggregation hash-based (a "first value" per key would
+    need a sort-based one for strings), and the shuffle hashes the record
+    key with the rest of the row, which spreads evenly whatever the words.
     """
-    return lines.dropDuplicates([key])
+    return rows.distinct()
 
 
 def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,9 +64,20 @@ def ngram_records(lines: DataFrame, keep: tuple[str, ...] = ("record_no",)) -> D
     return usable.select(*keep, "w1", "w2", "w3", "n")
 
 
+def usable_records(lines: DataFrame) -> DataFrame:
+    """Usable records once per record key: record_no, w1, w2, w3, n, year.
+
+    Copies of a record are identical, so they are usable or not together;
+    filtering and projecting before the dedupe shuffle moves only the parsed
+    fields of usable lines, not the raw text.
+    """
+    classified = classify_lines(lines).where(F.col("reason") == parse.USABLE)
+    return dedupe_records(classified.select("record_no", "w1", "w2", "w3", "n", "year"))
+
+
 def corpus_records(lines: DataFrame) -> DataFrame:
     """Records of a corpus with redelivered copies removed: w1, w2, w3, n."""
-    return ngram_records(dedupe_records(lines)).drop("record_no")
+    return usable_records(lines).select("w1", "w2", "w3", "n")
 
 
 def decade(year: str = "year"):

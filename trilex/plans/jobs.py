@@ -122,16 +122,16 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct records per validation outcome (ok or a reason)."""
-    classified = records.classify_lines(records.dedupe_records(_corpus(spark, data_dir)))
-    return classified.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("records"))
+    classified = records.classify_lines(_corpus(spark, data_dir)).select("record_no", "reason")
+    once = records.dedupe_records(classified)
+    return once.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("records"))
 
 
 # ---------------------------------------------------------------- counts of the corpus
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = records.classify_lines(records.dedupe_records(_corpus(spark, data_dir)))
-    return classified.where(F.col("reason") == parse.USABLE)
+    return records.usable_records(_corpus(spark, data_dir))
 
 
 def count_trigrams_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,8 +107,7 @@ def corpus_trigrams(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``by`` may name ``decade``, derived from the year field.
     """
-    classified = records.classify_lines(records.dedupe_records(lines))
-    usable = classified.where(F.col("reason") == parse.USABLE)
+    usable = records.usable_records(lines)
     if "decade" in by:
         usable = usable.where(F.col("year").isNotNull()).withColumn("decade", records.decade())
     return counts.trigram_counts(usable, by)
