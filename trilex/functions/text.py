@@ -6,15 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a maximal run of characters other than space, TAB, CR and LF.
-TOKEN_PATTERN = "[^ \t\r\n]+"
+TOKEN_SEPARATORS = "[ \t\r\n]+"
 # Typed text is split at runs of space, TAB, CR, LF and the no-break space.
 TYPED_SPACE = "[ \t\r\n\u00a0]+"
 
 
 def tokens(text: str | Column) -> Column:
-    """Array of tokens of a text, case and punctuation kept."""
+    """Array of tokens of a text, case and punctuation kept.
+
+    Splitting at separator runs leaves an empty string only where the text
+    starts or ends with a separator; removing empty strings gives exactly the
+    maximal non-separator runs, at less cost than extracting every match.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)
+    return F.array_remove(F.split(c, TOKEN_SEPARATORS, -1), "")
 
 
 def trigram_structs(toks: Column) -> Column:

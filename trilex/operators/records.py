@@ -17,18 +17,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is ``ok`` for usable lines, else the first failing rule:
     ``short_gram``, ``empty_last_word`` or ``bad_count``. Words are only
-    meaningful on usable rows.
+    meaningful on usable rows. The line is split into fields once, and the
+    fields into words once, in two projections, so no split is repeated.
     """
-    words = parse.gram_words("line")
-    count = parse.corpus_count("line")
-    return lines.select(
-        "*",
+    fields = lines.select("*", parse.tab_fields("line").alias("_fields"))
+    parts = fields.select(
+        *lines.columns,
+        F.split(F.rtrim(F.get("_fields", 0)), " ", -1).alias("_words"),
+        parse.digits_to_long(F.get("_fields", 2)).alias("n"),
+        parse.digits_to_long(F.get("_fields", 1)).alias("year"),
+    )
+    words = F.col("_words")
+    return parts.select(
+        *lines.columns,
         F.get(words, 0).alias("w1"),
         F.get(words, 1).alias("w2"),
         F.get(words, 2).alias("w3"),
-        count.alias("n"),
-        parse.corpus_year("line").alias("year"),
-        parse.corpus_reason(words, count).alias("reason"),
+        "n",
+        "year",
+        parse.corpus_reason(words, F.col("n")).alias("reason"),
     )
 
 
