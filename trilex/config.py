@@ -41,3 +41,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder path for one run of job ``name``."""
     return f"{checkpoint_root(spark).rstrip('/')}/trilex-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings the jobs are designed for. Adaptive execution re-plans joins from
+# runtime sizes and splits skewed join partitions (a hot word or context);
+# coalescing keeps small stages from running thousands of tiny tasks.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def with_recommended_conf(builder):
+    """A session builder carrying :data:`RECOMMENDED_CONF`."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder

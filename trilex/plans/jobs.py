@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.functions import parse
-from trilex.functions.order import with_sort_keys, word_sort_key, words_keys
+from trilex.functions.order import continuation_keys, with_sort_keys, word_sort_key, words_keys
 from trilex.operators import checks, counts, prediction, ranking, records, scoring, sketches, statistics
 from trilex.plans import model
 from trilex.plans.staging import stage
@@ -210,7 +210,8 @@ def vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("n3") * 3).cast("long").alias("c0"),
     )
     contexts = counts.prefix_pair_counts(trigrams).agg(F.count(F.lit(1)).cast("long").alias("distinct_contexts"))
-    one = words.crossJoin(tri).crossJoin(contexts)
+    # three one-row aggregates side by side
+    one = words.crossJoin(F.broadcast(tri)).crossJoin(F.broadcast(contexts))
     return one.select("distinct_words", "distinct_trigrams", "distinct_contexts", "c0", "single_words")
 
 
@@ -368,11 +369,19 @@ def rebuild_model_from_saved_counts(spark: SparkSession, data_dir: str) -> DataF
 
 
 def write_ranked_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the saved-count model and return its written lines with positions."""
+    """Publish the saved-count model and return its written lines with positions.
+
+    The lines are read back from the written folder. Their place in the part
+    files joined in name order is the published order (context in word order,
+    then best first), so it is recovered by numbering the read-back lines in
+    that order, in parallel; reading each file whole to count its lines would
+    put a whole part file in one task.
+    """
     out = run_dir(spark, "ranked_model")
     model.rebuild_model(_saved_trigram_lines(spark, data_dir), out)
-    lines = sinks.lines_with_positions(spark, f"{out}/model")
-    return saved.parse_score_lines(lines, keep=("position",))
+    written = saved.read_scores(spark, f"{out}/model")
+    numbered = ranking.with_position(written, continuation_keys())
+    return numbered.select("position", *WORDS, "score")
 
 
 def collapse_ties(spark: SparkSession, data_dir: str) -> DataFrame:
