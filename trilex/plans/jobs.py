@@ -444,7 +444,7 @@ def compare_best_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the trigrams of the prose documents."""
-    trigrams = counts.trigram_counts(text_records(read_table(spark, data_dir, "documents")))
+    trigrams = counts.trigram_counts(text_records(read_table(spark, data_dir, "documents"), keys=("doc_id",)))
     trigrams = stage(trigrams, f"{run_dir(spark, 'documents')}/trigrams")
     return scoring.score_trigrams(trigrams)
 
@@ -456,7 +456,7 @@ def documents_ranked_continuations(spark: SparkSession, data_dir: str) -> DataFr
 
 def conversations_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigram counts of all chat turns, each turn a separate text."""
-    return counts.trigram_counts(text_records(read_table(spark, data_dir, "conversations")))
+    return counts.trigram_counts(text_records(read_table(spark, data_dir, "conversations"), keys=("conv_id", "turn")))
 
 
 # ---------------------------------------------------------------- sketches

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from trilex.sources.tables import spread_rows
+
 LINES_SCHEMA = T.StructType(
     [T.StructField("record_no", T.LongType()), T.StructField("line", T.StringType())]
 )
@@ -30,8 +32,9 @@ def read_ngram_sequencefile(spark: SparkSession, path: str, keep_key: bool = Fal
 
 
 def read_ngram_table(spark: SparkSession, path: str) -> DataFrame:
-    """The corpus stored as a Parquet table of (record_no, line)."""
-    return spark.read.parquet(path).select("record_no", "line")
+    """The corpus stored as a Parquet table of (record_no, line), spread over
+    all cores when stored in fewer pieces than that (parsing dominates)."""
+    return spread_rows(spark.read.parquet(path).select("record_no", "line"), "record_no")
 
 
 def corpus_lines(records: DataFrame) -> DataFrame:
