@@ -27,6 +27,8 @@ def test_sequencefile_round_trip(spark, out_dir):
     assert sorted(r.line for r in back.collect()) == sorted(lines)
     keyed = corpus.read_ngram_sequencefile(spark, path, keep_key=True)
     assert sorted(r.record_no for r in keyed.collect()) == [2**40, 2**40 + 1, 2**40 + 2]
+    table = corpus.convert_sequencefile(spark, path, os.path.join(out_dir, "table"))
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, keyed.collect()))
 
 
 def test_gram_table_survives_odd_words(spark, out_dir):

@@ -37,6 +37,16 @@ def read_ngram_table(spark: SparkSession, path: str) -> DataFrame:
     return spread_rows(spark.read.parquet(path).select("record_no", "line"), "record_no")
 
 
+def convert_sequencefile(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Convert a SequenceFile corpus to a Parquet table of (record_no, line) once.
+
+    The SequenceFile reader passes every record through Python; the Parquet
+    copy is read column-wise by every later job. Returns the new table.
+    """
+    read_ngram_sequencefile(spark, path, keep_key=True).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def corpus_lines(records: DataFrame) -> DataFrame:
     """Only the text lines of corpus records, every stored row kept as it is."""
     return records.select("line")
