@@ -92,6 +92,8 @@ def test_stream_counts_survive_restart(spark, out_dir):
         shutil.move(os.path.join(incoming, f), os.path.join(hidden, f))
     q = ingest.start_ingest(ingest.corpus_stream(spark, incoming, "ngram_lines*.parquet"), out, ckpt)
     q.awaitTermination()
+    last = spark.read.parquet(os.path.join(out, "increments")).agg(F.max("batch")).first()[0]
+    ingest.compact_counts(spark, out, last)
     for f in first:
         shutil.move(os.path.join(hidden, f), os.path.join(incoming, f))
     q = ingest.start_ingest(ingest.corpus_stream(spark, incoming, "ngram_lines*.parquet"), out, ckpt)

@@ -13,8 +13,9 @@ Outputs of an ingestion folder:
 - ``quarantine/batch=N``: rejected lines with their reason;
 - ``increments/batch=N``: the batch's trigram count sums.
 
-The current count table is the sum of all increments
-(:func:`current_counts`); it can be compacted by a batch job at any time.
+The current count table is the newest snapshot plus the increments after it
+(:func:`current_counts`); :func:`compact_counts` folds increments into a new
+snapshot at any time, so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -96,14 +97,54 @@ def start_ingest(
     return writer.start()
 
 
+INCREMENT_SCHEMA = "w1 string, w2 string, w3 string, n3 long, batch long"
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int:
+    """Highest batch id folded into a stored snapshot, or -1."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return -1
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(done, default=-1)
+
+
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The trigram count table: all stored increments summed."""
-    inc = spark.read.schema("w1 string, w2 string, w3 string, n3 long, batch long").parquet(
-        f"{out_dir}/increments"
-    )
+    """The trigram count table: the latest snapshot plus the increments after it."""
+    inc = spark.read.schema(INCREMENT_SCHEMA).parquet(f"{out_dir}/increments")
+    upto = _latest_snapshot(spark, out_dir)
+    if upto >= 0:
+        snap = spark.read.parquet(f"{out_dir}/snapshots/upto={upto}").select(*counts.WORDS, "n3")
+        inc = inc.where(F.col("batch") > upto).select(*counts.WORDS, "n3").unionByName(snap)
     return counts.trigram_counts(inc, count="n3")
 
 
+def compact_counts(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
+    """Fold every increment up to batch ``upto`` into a new snapshot.
+
+    Nothing is deleted: later reads start from the newest complete snapshot
+    (one with a success marker) and add only the increments after it, so the
+    work per read stops growing with the number of batches.
+    """
+    inc = spark.read.schema(INCREMENT_SCHEMA).parquet(f"{out_dir}/increments")
+    base = _latest_snapshot(spark, out_dir)
+    rows = inc.where((F.col("batch") > base) & (F.col("batch") <= upto)).select(*counts.WORDS, "n3")
+    if base >= 0:
+        rows = rows.unionByName(
+            spark.read.parquet(f"{out_dir}/snapshots/upto={base}").select(*counts.WORDS, "n3")
+        )
+    path = f"{out_dir}/snapshots/upto={upto}"
+    counts.trigram_counts(rows, count="n3").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines stored so far."""
     return spark.read.schema("record_no long, line string, reason string, batch long").parquet(

@@ -113,7 +113,7 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, every: int = 1)
     def republish(session: SparkSession, batch_id: int) -> None:
         if batch_id % every:
             return
-        counts_now = stage(ingest.current_counts(session, out), f"{out}/snapshots/batch={batch_id}")
+        counts_now = ingest.compact_counts(session, out, batch_id)
         ranked = ranking.rank_continuations(scoring.score_trigrams(counts_now))
         write_ranked_model(ranked, f"{out}/model")
         ranked.write.mode("overwrite").parquet(f"{out}/published")
