@@ -315,12 +315,18 @@ def incremental_count_update(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- partial scores
 
 
+def _write_scores(spark: SparkSession, scores: DataFrame, name: str) -> DataFrame:
+    """Write a score table as text in a new run folder and read it back."""
+    path = f"{run_dir(spark, name)}/scores"
+    sinks.write_gram_table(scores, path, "score")
+    return saved.read_scores(spark, path)
+
+
 def trigram_term_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trigram term of every saved trigram, saved as text."""
     trigrams = _saved_trigrams(spark, data_dir, "trigram_term")
-    terms = stage(scoring.trigram_term(trigrams), f"{run_dir(spark, 'trigram_term')}/scores")
-    sinks.write_gram_table(terms, f"{run_dir(spark, 'trigram_term')}/text", "score")
-    return terms.withColumnRenamed("score", "term")
+    written = _write_scores(spark, scoring.trigram_term(trigrams), "trigram_term")
+    return written.withColumnRenamed("score", "term")
 
 
 def lower_order_term_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,17 +335,13 @@ def lower_order_term_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _unigram_lines(spark, data_dir)
     unigrams = saved.unigram_counts_from_lines(lines)
     total = saved.unigram_total_from_lines(lines)
-    terms = stage(scoring.lower_order_term(trigrams, unigrams, total), f"{run_dir(spark, 'lower_order_term')}/scores")
-    sinks.write_gram_table(terms, f"{run_dir(spark, 'lower_order_term')}/text", "score")
-    return terms.withColumnRenamed("score", "term")
+    written = _write_scores(spark, scoring.lower_order_term(trigrams, unigrams, total), "lower_order_term")
+    return written.withColumnRenamed("score", "term")
 
 
 def merge_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both partial score tables summed per trigram, saved as text."""
-    merged = scoring.merge_partial_scores(read_scores(spark, data_dir))
-    merged = stage(merged, f"{run_dir(spark, 'merge_scores')}/scores")
-    sinks.write_gram_table(merged, f"{run_dir(spark, 'merge_scores')}/text", "score")
-    return merged
+    return _write_scores(spark, scoring.merge_partial_scores(read_scores(spark, data_dir)), "merge_scores")
 
 
 def partial_scores_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
