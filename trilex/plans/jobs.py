@@ -430,6 +430,24 @@ def context_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def context_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the saved-count model is per context.
+
+    Per (w1, w2): continuations, score_sum, and the entropy (natural log) of
+    the context's scores normalized to sum to one; 0 means one continuation
+    holds all the mass. One grouped sum, so a hot context is reduced map-side.
+    """
+    scores = _saved_scores(spark, data_dir, "entropy")
+    per = scores.groupBy("w1", "w2").agg(
+        F.count(F.lit(1)).cast("long").alias("continuations"),
+        F.sum("score").alias("score_sum"),
+        F.sum(F.col("score") * F.log("score")).alias("_s_log_s"),
+    )
+    # with p = s / S: -sum(p ln p) = ln S - sum(s ln s) / S
+    entropy = F.log("score_sum") - F.col("_s_log_s") / F.col("score_sum")
+    return per.select("w1", "w2", "continuations", "score_sum", entropy.alias("entropy"))
+
+
 def compare_best_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best continuation per context in the corpus model and the saved-count model."""
     a = ranking.best_continuations(scoring.score_trigrams(_corpus_trigrams(spark, data_dir, "compare_a")))
