@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
-from trilex.functions import parse
 from trilex.functions.order import continuation_keys, with_sort_keys, word_sort_key, words_keys
 from trilex.operators import checks, counts, prediction, ranking, records, scoring, sketches, statistics
 from trilex.plans import model
