@@ -63,7 +63,7 @@ def test_score_quantiles_rank_error(spark):
         assert lo - 0.005 * n <= target <= hi + 0.005 * n
 
 
-def _split_table(spark, src, dst, parts):
+def _split_table(spark, src, dst, parts, name="ngram_lines"):
     """Copy a table into ``parts`` files named so that they sort in table order."""
     df = spark.read.parquet(src)
     total = df.count()
@@ -74,7 +74,7 @@ def _split_table(spark, src, dst, parts):
         piece = ordered.where((F.col("_i") >= bounds[k]) & (F.col("_i") < bounds[k + 1])).drop("_i")
         piece.coalesce(1).write.parquet(f"{dst}/tmp{k}")
         part = [p for p in os.listdir(f"{dst}/tmp{k}") if p.endswith(".parquet")][0]
-        shutil.move(f"{dst}/tmp{k}/{part}", f"{dst}/ngram_lines-{k:03d}.parquet")
+        shutil.move(f"{dst}/tmp{k}/{part}", f"{dst}/{name}-{k:03d}.parquet")
 
 
 def test_stream_counts_survive_restart(spark, out_dir):
@@ -139,3 +139,27 @@ def test_greedy_chains_follow_best_words(spark):
     seeds = spark.createDataFrame([("a", "b"), ("q", "q")], "seed_w1 string, seed_w2 string")
     rows = sorted((r.seed_w1, r.step, r.word) for r in prediction.greedy_chains(seeds, best).collect())
     assert rows == [("a", 1, "c"), ("a", 2, "a"), ("a", 3, "b"), ("a", 4, "c"), ("a", 5, "a")]
+
+
+def test_stream_answers_each_request_once_across_restarts(spark, out_dir):
+    from trilex.streaming import jobs as stream_jobs
+
+    folder = f"{data_root()}/odd"
+    incoming = os.path.join(out_dir, "requests")
+    os.makedirs(incoming)
+    _split_table(spark, f"{folder}/prediction_requests.parquet", incoming, 3, "prediction_requests")
+    later = [f for f in sorted(os.listdir(incoming)) if f.endswith(".parquet")][1:]
+    hidden = os.path.join(out_dir, "later")
+    os.makedirs(hidden)
+    for f in later:
+        shutil.move(os.path.join(incoming, f), os.path.join(hidden, f))
+    best = ranking.best_continuations(jobs._saved_scores(spark, folder, "stream_test"))
+    out = os.path.join(out_dir, "answers")
+    stream_jobs.start_prediction_lookup(stream_jobs.requests_stream(spark, incoming), best, out).awaitTermination()
+    for f in later:
+        shutil.move(os.path.join(hidden, f), os.path.join(incoming, f))
+    stream_jobs.start_prediction_lookup(stream_jobs.requests_stream(spark, incoming), best, out).awaitTermination()
+    got = stream_jobs.answered(spark, out)
+    assert got.count() == got.select("request_id").distinct().count()
+    want = {tuple(r) for r in jobs.predict_next_word(spark, folder).collect()}
+    assert {tuple(r) for r in got.collect()} == want

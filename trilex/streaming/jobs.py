@@ -53,31 +53,45 @@ def streaming_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.quarantined(spark, out)
 
 
-def requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_stream(spark: SparkSession, folder: str, glob: str = "prediction_requests*.parquet") -> DataFrame:
+    """A stream of prediction requests from the Parquet files in ``folder``."""
     return (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", "prediction_requests*.parquet")
-        .parquet(data_dir)
+        .option("pathGlobFilter", glob)
+        .parquet(folder)
     )
 
 
+def start_prediction_lookup(requests: DataFrame, best: DataFrame, out_dir: str):
+    """Start answering a stream of requests with a fixed best-continuation table.
+
+    Retried requests are dropped by request_id with state kept in the
+    checkpoint, so each request is answered once across retries and restarts;
+    answers land in ``out_dir/answers/batch=N``.
+    """
+    ingest.use_rocksdb_state(requests.sparkSession)
+    answers = prediction.predict_next_word(prediction.request_contexts(requests), best)
+    return (
+        answers.writeStream.foreachBatch(ingest.per_batch_sink(f"{out_dir}/answers"))
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def answered(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All answers stored so far by :func:`start_prediction_lookup`."""
+    return spark.read.parquet(f"{out_dir}/answers").drop("batch")
+
+
 def streaming_prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each streamed request once with the fixed model's best next word."""
     out = run_dir(spark, "stream_predictions")
     trigrams = stage(model.saved_trigram_counts(read_table(spark, data_dir, "saved_trigrams")), f"{out}/trigrams")
     best = stage(ranking.best_continuations(scoring.score_trigrams(trigrams)), f"{out}/best")
-    ingest.use_rocksdb_state(spark)
-    contexts = prediction.request_contexts(requests_stream(spark, data_dir))
-    answers = prediction.predict_next_word(contexts, best)
-    q = (
-        answers.writeStream.foreachBatch(ingest.per_batch_sink(f"{out}/answers"))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/answers").drop("batch")
+    start_prediction_lookup(requests_stream(spark, data_dir), best, out).awaitTermination()
+    return answered(spark, out)
 
 
 def streaming_requests_per_minute(spark: SparkSession, data_dir: str, lateness: str = "2 hours") -> DataFrame:
