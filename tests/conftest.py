@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -53,7 +54,7 @@ def normalize(value):
         return round(value, 9) + 0.0
     if hasattr(value, "isoformat"):
         if getattr(value, "tzinfo", None) is not None:
-            value = value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     return value
 

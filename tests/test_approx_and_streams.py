@@ -7,6 +7,7 @@ TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -163,3 +164,29 @@ def test_stream_answers_each_request_once_across_restarts(spark, out_dir):
     assert got.count() == got.select("request_id").distinct().count()
     want = {tuple(r) for r in jobs.predict_next_word(spark, folder).collect()}
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_requests_per_minute_match_a_brute_force_count(spark):
+    from trilex.streaming import jobs as stream_jobs
+
+    folder = f"{data_root()}/odd"
+    got = {r.minute_start: r.requests for r in stream_jobs.streaming_requests_per_minute(spark, folder).collect()}
+    reqs = spark.read.parquet(f"{folder}/prediction_requests.parquet").select("request_id", "requested_at").distinct()
+    rows = reqs.collect()
+    latest = max(r.requested_at for r in rows)
+    watermark = latest - datetime.timedelta(hours=2)
+    want: dict = {}
+    for r in rows:
+        start = r.requested_at.replace(second=0, microsecond=0)
+        if start + datetime.timedelta(minutes=1) <= watermark:
+            want[start] = want.get(start, 0) + 1
+    assert got == want
+
+
+def test_refreshed_model_equals_a_batch_build(spark):
+    from trilex.streaming import jobs as stream_jobs
+
+    folder = f"{data_root()}/odd"
+    streamed = {(r.w1, r.w2, r.w3): (r.rank, round(r.score, 12)) for r in stream_jobs.streaming_model_refresh(spark, folder).collect()}
+    built = {(r.w1, r.w2, r.w3): (r.rank, round(r.score, 12)) for r in jobs.build_next_word_model(spark, folder).collect()}
+    assert streamed == built
