@@ -6,6 +6,8 @@ the score formula by hand and are compared to 9 decimal places.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 
 from trilex.functions.order import words_keys, words_order
@@ -14,6 +16,19 @@ from trilex.operators import counts, ranking, records, scoring, statistics
 TRI_SCHEMA = "w1 string, w2 string, w3 string, n3 long"
 
 
+@contextmanager
+def many_partitions(spark, n):
+    """Keep ``n`` shuffle partitions (no adaptive coalescing), so that small
+    inputs still spread a context over several range partitions."""
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def trigrams(spark, rows):
     return spark.createDataFrame(rows, TRI_SCHEMA)
 
@@ -203,12 +218,10 @@ def test_rank_numbers_across_partition_boundaries(spark):
     rows += [(f"x{j}", "y", f"z{i}", i + 1) for j in range(40) for i in range(5)]
     tri = trigrams(spark, rows)
     sc = scoring.score_trigrams(tri).repartition(13)
-    spark.conf.set("spark.sql.shuffle.partitions", "11")
-    try:
+    with many_partitions(spark, 11):
         ranked = ranking.rank_continuations(sc)
+        assert ranked.rdd.getNumPartitions() == 11
         got = {(r.w1, r.w2, r.w3): r.rank for r in ranked.collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
     expected = {}
     by_ctx: dict = {}
     for r in sc.collect():
@@ -236,3 +249,14 @@ def test_nan_scores_rank_last(spark):
     got = {r.w3: (r.rank, r.score) for r in ranking.rank_continuations(df).collect()}
     assert got["e"][0] == 1 and got["d"][0] == 2 and got["c"][0] == 3
     assert got["c"][1] != got["c"][1]
+
+
+def test_rank_numbers_groups_with_null_words(spark):
+    # lines with a missing word give null words; their group is still one run
+    rows = [(None, "b", f"c{i:03d}", float(i)) for i in range(300)] + [("a", None, "x", 1.0)]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, score double").repartition(5)
+    with many_partitions(spark, 7):
+        ranked = ranking.rank_continuations(df)
+        assert ranked.rdd.getNumPartitions() == 7
+        got = sorted(r.rank for r in ranked.collect() if r.w1 is None)
+    assert got == list(range(1, 301))

@@ -49,7 +49,14 @@ def test_ranks_do_not_depend_on_partitioning(spark, rows, parts):
     tri = summed(spark, rows)
     one = {(r.w1, r.w2, r.w3): r.rank for r in ranking.rank_continuations(scoring.score_trigrams(tri)).collect()}
     spread = scoring.score_trigrams(tri.repartition(parts))
-    other = {(r.w1, r.w2, r.w3): r.rank for r in ranking.rank_continuations(spread.repartition(parts)).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts + 1))
+    try:
+        ranked = ranking.rank_continuations(spread.repartition(parts))
+        other = {(r.w1, r.w2, r.w3): r.rank for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == other
 
 

@@ -145,12 +145,16 @@ def number_in_order(
     )
     carries = _carries(summary.collect(), group_cols)
     carry_schema = T.StructType(
-        [T.StructField(_PART, T.IntegerType(), False)]
-        + [T.StructField(c, df.schema[c].dataType) for c in group_cols]
+        [T.StructField("_carry_part", T.IntegerType(), False)]
+        + [T.StructField(f"_carry_{c}", df.schema[c].dataType) for c in group_cols]
         + [T.StructField(_CARRY, T.LongType(), False)]
     )
     carry_df = spark.createDataFrame(carries, carry_schema)
-    joined = numbered.join(F.broadcast(carry_df), [_PART, *group_cols], "left")
+    # null-safe on the group values: a group whose key is null is still one run
+    on = F.col(_PART) == F.col("_carry_part")
+    for c in group_cols:
+        on = on & F.col(c).eqNullSafe(F.col(f"_carry_{c}"))
+    joined = numbered.join(F.broadcast(carry_df), on, "left")
     number = F.col(out_col) + F.coalesce(F.col(_CARRY), F.lit(0))
 
     cols = [c for c in numbered.columns if c not in (_PART, _POS)]
