@@ -260,3 +260,13 @@ def test_rank_numbers_groups_with_null_words(spark):
         assert ranked.rdd.getNumPartitions() == 7
         got = sorted(r.rank for r in ranked.collect() if r.w1 is None)
     assert got == list(range(1, 301))
+
+
+def test_positions_run_across_partitions(spark):
+    words = [f"w{i:04d}" for i in range(500)]
+    df = spark.createDataFrame([(w,) for w in reversed(words)], "w string").repartition(4)
+    with many_partitions(spark, 6):
+        positioned = ranking.with_position(df, words_keys("w"))
+        assert positioned.rdd.getNumPartitions() == 6
+        got = sorted((r.position, r.w) for r in positioned.collect())
+    assert got == list(enumerate(words, 1))
