@@ -115,3 +115,13 @@ def test_lines_are_read_back_unchanged(spark, out_dir):
     lines = ["a b\tc", " lead", "trail ", "", "\ttab"]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
     assert [r.line for r in sinks.read_text_lines(spark, path).collect()] == lines
+
+
+def test_clean_corpus_builds_with_an_empty_quarantine(spark, out_dir):
+    from trilex.plans import model
+
+    # a made-up corpus with no unusable line
+    lines = spark.createDataFrame([(1, "a b c\t1990\t2"), (2, "a b d\t1991\t1")], "record_no long, line string")
+    ranked, rejects = model.build_model(lines, os.path.join(out_dir, "build"))
+    assert rejects.count() == 0
+    assert sorted((r.w3, r.rank) for r in ranked.collect()) == [("c", 1), ("d", 2)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trilex.functions import parse
 from trilex.operators import counts, ranking, records, scoring
-from trilex.plans.staging import stage
+from trilex.plans.staging import read_parquet_or_empty, stage
 from trilex.sinks.text import write_ranked_model
 from trilex.sources import saved
 
@@ -55,9 +55,11 @@ def count_and_quarantine(lines: DataFrame, stage_dir: str) -> tuple[DataFrame, D
     )
     grouped.write.mode("overwrite").partitionBy("kind").parquet(stage_dir)
     spark = lines.sparkSession
-    trigrams = spark.read.parquet(f"{stage_dir}/kind={COUNTS_KIND}").select(*counts.WORDS, "n3")
-    rejects = spark.read.schema("record_no long, line string, reason string").parquet(
-        f"{stage_dir}/kind={REJECTS_KIND}"
+    trigrams = read_parquet_or_empty(
+        spark, f"{stage_dir}/kind={COUNTS_KIND}", "w1 string, w2 string, w3 string, n3 long"
+    )
+    rejects = read_parquet_or_empty(
+        spark, f"{stage_dir}/kind={REJECTS_KIND}", "record_no long, line string, reason string"
     )
     return trigrams, rejects
 

@@ -18,3 +18,19 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and return the table read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_parquet_or_empty(spark, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of ``schema`` when a write
+    produced no rows there (a partitioned write makes no folder for an absent
+    partition value)."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trilex.functions import parse
 from trilex.operators import counts, records
+from trilex.plans.staging import read_parquet_or_empty
 from trilex.sources.corpus import LINES_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,7 +119,7 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> int:
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The trigram count table: the latest snapshot plus the increments after it."""
-    inc = spark.read.schema(INCREMENT_SCHEMA).parquet(f"{out_dir}/increments")
+    inc = read_parquet_or_empty(spark, f"{out_dir}/increments", INCREMENT_SCHEMA)
     upto = _latest_snapshot(spark, out_dir)
     if upto >= 0:
         snap = spark.read.parquet(f"{out_dir}/snapshots/upto={upto}").select(*counts.WORDS, "n3")
@@ -133,7 +134,7 @@ def compact_counts(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
     (one with a success marker) and add only the increments after it, so the
     work per read stops growing with the number of batches.
     """
-    inc = spark.read.schema(INCREMENT_SCHEMA).parquet(f"{out_dir}/increments")
+    inc = read_parquet_or_empty(spark, f"{out_dir}/increments", INCREMENT_SCHEMA)
     base = _latest_snapshot(spark, out_dir)
     rows = inc.where((F.col("batch") > base) & (F.col("batch") <= upto)).select(*counts.WORDS, "n3")
     if base >= 0:
@@ -147,9 +148,10 @@ def compact_counts(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines stored so far."""
-    return spark.read.schema("record_no long, line string, reason string, batch long").parquet(
-        f"{out_dir}/quarantine"
-    ).select("record_no", "line", "reason")
+    stored = read_parquet_or_empty(
+        spark, f"{out_dir}/quarantine", "record_no long, line string, reason string, batch long"
+    )
+    return stored.select("record_no", "line", "reason")
 
 
 def per_batch_sink(path: str):
