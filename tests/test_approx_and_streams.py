@@ -53,6 +53,13 @@ def test_misra_gries_with_small_budget(spark):
     assert abs(got["hot"] - 20000) <= 0.01 * n and abs(got["warm"] - 10000) <= 0.01 * n
 
 
+def test_misra_gries_with_empty_tasks(spark):
+    # one made-up row spread over more tasks than rows
+    df = spark.createDataFrame([("a", "b", 5)], "w1 string, w2 string, n long").repartition(6)
+    got = [tuple(r) for r in sketches.heavy_hitters(df, ["w1", "w2"], "n", 0.001, 0.0001).collect()]
+    assert got == [("a", "b", 5.0)]
+
+
 def test_score_quantiles_rank_error(spark):
     folder = f"{data_root()}/sf0.01"
     scores = sorted(r.score for r in jobs._saved_scores(spark, folder, "q_test").collect())

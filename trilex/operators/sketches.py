@@ -46,8 +46,11 @@ def _misra_gries(keys: list[str], weight: str, k: int):
                 cut = float(np.partition(counters.to_numpy(), len(counters) - k - 1)[len(counters) - k - 1])
                 counters = counters - cut
                 counters = counters[counters > 0]
-        rows = counters.reset_index()
-        rows.columns = [*keys, "estimate"]
+        if counters.empty:
+            rows = pd.DataFrame({**{c: pd.Series(dtype="object") for c in keys}, "estimate": pd.Series(dtype="float64")})
+        else:
+            rows = counters.reset_index()
+            rows.columns = [*keys, "estimate"]
         if len(counters) > k:
             cut = float(np.partition(rows["estimate"].to_numpy(), len(rows) - k - 1)[len(rows) - k - 1])
             rows["estimate"] = rows["estimate"] - cut
