@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from trilex.config import run_dir
 from trilex.operators import prediction, ranking, scoring
 from trilex.plans import model
-from trilex.plans.staging import stage
+from trilex.plans.staging import read_parquet_or_empty, stage
 from trilex.sinks.text import write_ranked_model
 from trilex.sources.tables import read_table
 from trilex.streaming import ingest
@@ -82,7 +82,8 @@ def start_prediction_lookup(requests: DataFrame, best: DataFrame, out_dir: str):
 
 def answered(spark: SparkSession, out_dir: str) -> DataFrame:
     """All answers stored so far by :func:`start_prediction_lookup`."""
-    return spark.read.parquet(f"{out_dir}/answers").drop("batch")
+    schema = "request_id long, w1 string, w2 string, predicted_word string, predicted_score double, batch long"
+    return read_parquet_or_empty(spark, f"{out_dir}/answers", schema).drop("batch")
 
 
 def streaming_prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +116,8 @@ def streaming_requests_per_minute(spark: SparkSession, data_dir: str, lateness:
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema("minute_start timestamp, minute_end timestamp, requests long, batch long").parquet(
-        f"{out}/minutes"
-    ).drop("batch")
+    schema = "minute_start timestamp, minute_end timestamp, requests long, batch long"
+    return read_parquet_or_empty(spark, f"{out}/minutes", schema).drop("batch")
 
 
 def streaming_model_refresh(spark: SparkSession, data_dir: str, every: int = 1) -> DataFrame:
@@ -133,4 +133,5 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, every: int = 1)
         ranked.write.mode("overwrite").parquet(f"{out}/published")
 
     run_ingest(spark, data_dir, out, after_batch=republish)
-    return spark.read.parquet(f"{out}/published")
+    schema = "w1 string, w2 string, w3 string, score double, rank int"
+    return read_parquet_or_empty(spark, f"{out}/published", schema)
