@@ -22,14 +22,19 @@ from trilex.config import with_recommended_conf
 
 
 def _jobs() -> dict:
+    """Functions of the job modules that run over a folder of tables: (spark, data_dir)."""
+    import inspect
+
     from trilex.plans import jobs
     from trilex.streaming import jobs as stream_jobs
 
     table = {}
     for module in (jobs, stream_jobs):
-        for name in dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"]:
                 table[name] = fn
     return table
 

@@ -33,7 +33,7 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, after_batch=None) -> None:
+def _run_ingest(spark: SparkSession, data_dir: str, out_dir: str, after_batch=None) -> None:
     lines = ingest.corpus_stream(spark, data_dir, "ngram_lines*.parquet")
     q = ingest.start_ingest(lines, out_dir, f"{out_dir}/_checkpoint", after_batch=after_batch)
     q.awaitTermination()
@@ -42,14 +42,14 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, after_batch=Non
 def streaming_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigram counts kept current from a stream of corpus records."""
     out = run_dir(spark, "stream_counts")
-    run_ingest(spark, data_dir, out)
+    _run_ingest(spark, data_dir, out)
     return ingest.current_counts(spark, out)
 
 
 def streaming_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable corpus records appended to a quarantine table as they arrive."""
     out = run_dir(spark, "stream_quarantine")
-    run_ingest(spark, data_dir, out)
+    _run_ingest(spark, data_dir, out)
     return ingest.quarantined(spark, out)
 
 
@@ -132,6 +132,6 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, every: int = 1)
         write_ranked_model(ranked, f"{out}/model")
         ranked.write.mode("overwrite").parquet(f"{out}/published")
 
-    run_ingest(spark, data_dir, out, after_batch=republish)
+    _run_ingest(spark, data_dir, out, after_batch=republish)
     schema = "w1 string, w2 string, w3 string, score double, rank int"
     return read_parquet_or_empty(spark, f"{out}/published", schema)
