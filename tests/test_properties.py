@@ -74,3 +74,18 @@ def test_counts_do_not_depend_on_how_years_split_them(spark, rows):
     got_a = {r.w1: r.n3 for r in counts.trigram_counts(records.corpus_records(a)).collect()}
     got_b = {r.w1: r.n3 for r in counts.trigram_counts(records.corpus_records(b)).collect()}
     assert got_a == got_b == totals
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), WORDS, st.sampled_from([0.25, 0.5, 0.75])), min_size=1, max_size=25))
+def test_collapse_ties_matches_brute_force(spark, rows):
+    # made-up scores with many ties inside a context
+    df = spark.createDataFrame([("x", c, w, s) for c, w, s in rows], "w1 string, w2 string, w3 string, score double")
+    got = {(r.w2, r.score): r.w3 for r in ranking.collapse_ties(df).collect()}
+    want: dict = {}
+    for c, w, s in rows:
+        key = (c, s)
+        best = want.get(key)
+        if best is None or (w != "*", w.encode("utf-16-be")) < (best != "*", best.encode("utf-16-be")):
+            want[key] = w
+    assert got == want
