@@ -5,11 +5,13 @@ Each function takes a session and a data folder and returns its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
-from trilex.llm import mixing, quality_rules, sharding, url_rules
+from trilex.llm import mixing, packing, quality_rules, sharding, topk, toxicity, url_rules
 from trilex.llm.columns import word_count
 from trilex.llm.url_rules import UrlRule
 from trilex.plans.staging import stage
@@ -23,6 +25,11 @@ URL_RULES = [
 ]
 
 
+def _fold(n: int) -> Column:
+    """Documents fall into ``n`` parts by the checksum of their id's digits; null ids into part 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(0))
+
+
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, the longest rule that fits and its verdict for every page."""
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
@@ -55,3 +62,31 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def pack_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' tokens packed into sequences of 1024; the vocabulary is in the folder TOKENIZER_DIR names."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = topk.scaled_vectors(read_table(spark, data_dir, "embeddings"))
+    return topk.top_inner_products(vectors, vectors.where("id % 20 = 0"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SubwordSoftmax:
+    """The classifier, trained on labelled documents outside the held-out third.
+
+    A document labelled more than once counts as toxic if any label says so.
+    """
+    documents = read_table(spark, data_dir, "documents").where(_fold(3) != 1).select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return toxicity.train(documents.join(labels, "doc_id"))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be marked toxic."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_texts(documents, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
