@@ -24,7 +24,8 @@ def made_up(n, seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train(spark.createDataFrame(made_up(900, 1), "doc_id long, text string, toxic int"), 300)
+    rows = spark.createDataFrame(made_up(900, 1), "doc_id long, text string, toxic int")
+    return train(rows.drop("toxic"), rows.select("doc_id", "toxic"), 300)
 
 
 def test_held_out_accuracy(spark, model):
@@ -49,4 +50,4 @@ def test_odd_rows(spark, model, documents, no_documents):
 
 def test_one_class_gives_no_opinion(spark):
     rows = spark.createDataFrame([(1, "lora", 0)], "doc_id long, text string, toxic int")
-    assert [r.predicted for r in score_texts(rows, train(rows)).collect()] == [0]
+    assert [r.predicted for r in score_texts(rows, train(rows.drop("toxic"), rows.drop("text"))).collect()] == [0]

@@ -148,23 +148,29 @@ class SubwordSoftmax:
         return self
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, max_bytes: int = SAMPLE_BYTES) -> SubwordSoftmax:
-    """Fit on at most ``per_class`` documents of each class from (doc_id, text, toxic).
+def train(
+    documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, max_bytes: int = SAMPLE_BYTES
+) -> SubwordSoftmax:
+    """Fit on at most ``per_class`` documents of each class.
 
+    ``documents`` has (doc_id, text), ``labels`` (doc_id, toxic) with a row per id.
     The sample is the documents of at most ``max_bytes`` whose ids hash lowest, so
-    it fits on the driver. Without both classes the model has no opinion.
+    it fits on the driver; only its texts move. Without both classes the model has
+    no opinion.
     """
-    rows = []
-    for label in (0, 1):
-        usable = labelled.where((F.col("toxic") == label) & (F.octet_length("text") <= max_bytes))
-        chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(per_class)
-        rows += [(text.encode(), label) for (text,) in chosen.select("text").collect()]
+    sizes = documents.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
+    known = sizes.join(labels, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = [
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)
+    ]
+    sample = documents.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where(F.octet_length("text") <= max_bytes)
+    rows = sorted((text, label) for text, label in sample.select("text", "toxic").limit(2 * per_class).collect())
     model = SubwordSoftmax()
-    labels = np.array([label for _, label in rows], np.int64)
-    if len(set(labels.tolist())) < 2:
+    label_of = np.array([label for _, label in rows], np.int64)
+    if len(set(label_of.tolist())) < 2:
         model.vectors[:] = 0
         return model
-    return model.fit([text for text, _ in rows], labels)
+    return model.fit([text.encode() for text, _ in rows], label_of)
 
 
 def score_texts(documents: DataFrame, model: SubwordSoftmax, threshold: float = 0.7) -> DataFrame:
