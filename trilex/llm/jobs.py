@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
-from trilex.llm import mixing, packing, quality_rules, sharding, topk, toxicity, url_rules
+from trilex.llm import jaccard_join, mixing, packing, quality_rules, repeated_text, sharding, topk, toxicity, url_rules
 from trilex.llm.columns import word_count
 from trilex.llm.url_rules import UrlRule
 from trilex.plans.staging import stage
@@ -82,7 +82,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SubwordSoftma
     """
     documents = read_table(spark, data_dir, "documents").where(_fold(3) != 1).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train(documents.join(labels, "doc_id"))
+    return toxicity.train(documents, labels)
 
 
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,16 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_texts(documents, toxicity_model(spark, data_dir))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles are 85 per cent similar."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), jaccard_join.Similarity(4, 85))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur again, as a checksum."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.without_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text_bytes", 256).alias("kept_sha256")
+    )
