@@ -4,9 +4,10 @@ Two documents link if the Jaccard similarity of their sets reaches a threshold;
 a component is what links connect. The search is exact:
 
 1. Documents with equal sets are one node, named by the set's hash.
-2. Similar sets share an n-gram among the rarest few of each, so n-grams are put
-   in order, common ones last, and nodes that share one of their first are brought
-   together. The nodes with an n-gram are chained to the first of them, not paired.
+2. Similar sets share some n-grams among the first few of each in any common order;
+   here common n-grams come last. Nodes that have enough such n-grams with others
+   are brought together. The nodes with an n-gram are linked to the first of them,
+   not paired.
 3. Nodes brought together lie in the same bin. In a bin, a set looks for others by
    T-occurrence search (DivideSkip): the short inverted lists of its n-grams are
    merged, the long ones only probed for those found. Nodes already connected are
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
@@ -55,6 +56,11 @@ class Similarity:
         return 100 * shared >= self.percent * (a + b - shared)
 
 
+def shared_first(size):
+    """How many of their first n-grams similar sets share at least; the first ones reach that much further."""
+    return 1 + (size - size % 16) / 16 if isinstance(size, Column) else 1 + size // 16
+
+
 def text_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of all texts in a row, and where each text's begin."""
     joined = Joined(texts, lower=True)
@@ -102,7 +108,7 @@ def named_sets(documents: DataFrame, rule: Similarity, common: np.ndarray) -> Da
                 text = np.repeat(np.arange(len(texts)), sizes)
                 order = np.lexsort((grams, np.isin(grams, common), text))
                 place = np.arange(len(grams)) - begins[text]
-                reach = sizes - -(-rule.percent * sizes // 100) + 1
+                reach = sizes - -(-rule.percent * sizes // 100) + shared_first(sizes)
                 keep = place < reach[text]
                 ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, reach, 0))]).astype(np.int32)
                 first = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[order][keep].view(np.int64)))
@@ -115,14 +121,26 @@ def named_sets(documents: DataFrame, rule: Similarity, common: np.ndarray) -> Da
     return documents.select("doc_id", "text").mapInArrow(name, "doc_id long, node long, size long, first array<long>")
 
 
-def shared_ngram_links(nodes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all nodes with a common n-gram in ``first``.
+def found_again(postings: DataFrame) -> DataFrame:
+    """The rows (gram, node) whose n-gram another node has too, plus a few at the ends of partitions."""
+    ordered = postings.repartitionByRange("gram", "node").sortWithinPartitions("gram", "node")
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram = batch.column(0).to_numpy()
+            same = np.concatenate([[True], gram[1:] == gram[:-1], [True]])
+            yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+    return ordered.mapInArrow(pick, "gram long, node long")
+
+
+def shared_ngram_links(postings: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all nodes with a common n-gram, from rows (gram, node).
 
     Sorted by n-gram over all partitions, equal ones are neighbours however many
     they are; each node links to the first of its run in the partition. The last
     row of each comes back to link runs that go on in the next.
     """
-    postings = nodes.select(F.explode("first").alias("gram"), "node")
     ordered = postings.repartitionByRange("gram", "node").sortWithinPartitions("gram", "node")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +249,11 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> Da
     folder = run_dir(spark, "near-duplicates")
     named = stage(named_sets(documents, rule, common_ngrams(documents, rule.words)), f"{folder}/named")
     nodes = named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.any_value("first").alias("first"))
-    found = stage(shared_ngram_links(nodes), f"{folder}/shared")
+    again = stage(found_again(nodes.select(F.explode("first").alias("gram"), "node")), f"{folder}/again")
+    needed = named.where("node is not null").groupBy("node").agg(F.min("size").alias("size"))
+    likely = again.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(needed, "node")
+    likely = stage(likely.where(F.col("n") >= shared_first(F.col("size")).cast("long")).select("node"), f"{folder}/likely")
+    found = stage(shared_ngram_links(again.join(likely, "node").select("gram", "node")), f"{folder}/shared")
     # two rows for each partition of the sort
     edges = sorted((r.edge, r.a) for r in found.where("edge is not null").collect())
     over = [(a[1], b[1]) for a, b in zip(edges, edges[1:]) if a[0] == b[0] and a[1] != b[1]]
