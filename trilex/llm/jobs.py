@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
-from trilex.llm import jaccard_join, mixing, packing, quality_rules, repeated_text, sharding, topk, toxicity, url_rules
+from trilex.llm import jaccard_join, mixing, ngram_lm, packing, quality_rules, repeated_text, sharding, topk, toxicity, url_rules
 from trilex.llm.columns import word_count
 from trilex.llm.url_rules import UrlRule
 from trilex.plans.staging import stage
@@ -103,3 +103,15 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_text.without_repeats(documents).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text_bytes", 256).alias("kept_sha256")
     )
+
+
+def score_document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, by words alone and by a two-word model.
+
+    A fifth of the documents is held out; a fourth of the others serves to learn the weights.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    part = F.when(_fold(5) == 1, 0).when(_fold(5) == 0, 1).otherwise(2)
+    return ngram_lm.score_texts(documents, part).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
