@@ -197,3 +197,28 @@ def test_refreshed_model_equals_a_batch_build(spark):
     streamed = {(r.w1, r.w2, r.w3): (r.rank, round(r.score, 12)) for r in stream_jobs.streaming_model_refresh(spark, folder).collect()}
     built = {(r.w1, r.w2, r.w3): (r.rank, round(r.score, 12)) for r in jobs.build_next_word_model(spark, folder).collect()}
     assert streamed == built
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_whole_tables(spark, tmp_path, parts):
+    """A table may be one file or a folder of part files."""
+    from trilex.streaming import jobs as stream_jobs
+
+    lines = [(i, f"a b c{i % 4}\t2000\t{i + 1}\t1\t1") for i in range(12)]
+    table = spark.createDataFrame(lines, "record_no long, line string")
+    table.repartition(parts).write.parquet(str(tmp_path / "ngram_lines.parquet"))
+    got = {r.w3: r.n3 for r in stream_jobs.streaming_trigram_counts(spark, str(tmp_path)).collect()}
+    assert got == {f"c{k}": sum(i + 1 for i in range(12) if i % 4 == k) for k in range(4)}
+
+
+def test_hours_are_utc_in_any_session(spark):
+    from trilex.operators.prediction import hourly_hit_rate
+
+    flags = spark.sql("select timestamp'2026-03-01 10:10:00Z' requested_at, true labeled, true hit_at_1")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hour = hourly_hit_rate(flags).selectExpr("unix_seconds(hour) % 3600").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hour == 0

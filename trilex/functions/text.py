@@ -42,7 +42,7 @@ def trigram_structs(toks: Column) -> Column:
 def typed_words(text: str | Column) -> Column:
     """Words of typed text: trimmed of white space, split at white-space runs."""
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(c, F.lit(f"^{TYPED_SPACE}|{TYPED_SPACE}$"), F.lit(""))
+    trimmed = F.regexp_replace(c, F.lit(f"^{TYPED_SPACE}|{TYPED_SPACE}\\z"), F.lit(""))
     return F.split(trimmed, TYPED_SPACE, -1)
 
 

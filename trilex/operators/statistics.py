@@ -2,8 +2,8 @@
 
 A pair total is computed once per pair by a partial-then-final sum and joined
 back on the pair, rather than as a window over the pair: a window would send
-every trigram of a hot context to one task, while the join lets adaptive
-execution split a skewed partition of the trigram side and replicate the
+every trigram of a hot context to one task, while the join with stored totals
+lets adaptive execution split a skewed partition of the trigram side and replicate the
 matching pair row. The word totals c1 and n1 and the trailing-pair total n2
 depend only on (w2, w3), so they are attached to the (smaller) pair table
 first and the trigram table is joined once on (w2, w3).
@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trilex.config import run_dir
 from trilex.operators import counts
+from trilex.plans.staging import stage
 
 
 def _missing(word_col: str) -> Column:
@@ -27,14 +29,20 @@ def _missing(word_col: str) -> Column:
     )
 
 
+def _stored(totals: DataFrame) -> DataFrame:
+    """Totals written to a table first. Adaptive execution splits a hot key's rows only if
+    both sides of the join are plain shuffles; an aggregate would keep them in one task."""
+    return stage(totals, f"{run_dir(totals.sparkSession, 'totals')}/pairs")
+
+
 def with_prefix_count(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add c2, the total of the trigram's leading pair."""
-    return trigrams.join(counts.prefix_pair_counts(trigrams, by), [*by, "w1", "w2"])
+    return trigrams.join(_stored(counts.prefix_pair_counts(trigrams, by)), [*by, "w1", "w2"])
 
 
 def with_suffix_count(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add n2, the total of the trigram's trailing pair."""
-    return trigrams.join(counts.suffix_pair_counts(trigrams, by), [*by, "w2", "w3"])
+    return trigrams.join(_stored(counts.suffix_pair_counts(trigrams, by)), [*by, "w2", "w3"])
 
 
 def with_word_counts(df: DataFrame, unigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,9 +60,12 @@ def with_word_counts(df: DataFrame, unigrams: DataFrame, by: Sequence[str] = ())
 
 
 def with_total(df: DataFrame, total: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add c0 from a total table holding one row (per group)."""
+    """Add c0 from a total table holding one row (per group); without groups any other number of rows fails."""
     if not by:
-        return df.crossJoin(F.broadcast(total.select("c0")))
+        one = total.agg(F.count(F.lit(1)).alias("_totals"), F.max("c0").alias("c0"))
+        wrong = F.raise_error(F.lit("the unigram table must hold exactly one total"))
+        checked = F.when(F.col("_totals") == 1, F.col("c0")).otherwise(wrong)
+        return df.crossJoin(F.broadcast(one)).withColumn("c0", checked).drop("_totals")
     return df.join(total.select(*by, "c0"), list(by))
 
 

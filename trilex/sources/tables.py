@@ -17,20 +17,3 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than that.
-
-    A table stored as a few large row groups is read by a few tasks; when the
-    per-row work after the scan (parsing, tokenizing) dominates, a hash
-    shuffle on ``keys`` (all columns if none) lets every core take part.
-    Hashing rather than round-robin keeps the shuffle deterministic without
-    sorting each map task first, and hashing on a record key leaves the rows
-    already clustered for a later distinct. Inputs already split finer, as
-    any large table is, are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *(keys or df.columns))
-    return df

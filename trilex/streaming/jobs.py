@@ -33,8 +33,16 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """The path of a table for a file stream, whether it is one file or a folder of parts.
+
+    A stream refuses the plain path of a single file, but takes a pattern that matches only it.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def _run_ingest(spark: SparkSession, data_dir: str, out_dir: str, after_batch=None) -> None:
-    lines = ingest.corpus_stream(spark, data_dir, "ngram_lines*.parquet")
+    lines = ingest.corpus_stream(spark, table_files(data_dir, "ngram_lines"))
     q = ingest.start_ingest(lines, out_dir, f"{out_dir}/_checkpoint", after_batch=after_batch)
     q.awaitTermination()
 
@@ -53,8 +61,8 @@ def streaming_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.quarantined(spark, out)
 
 
-def requests_stream(spark: SparkSession, folder: str, glob: str = "prediction_requests*.parquet") -> DataFrame:
-    """A stream of prediction requests from the Parquet files in ``folder``."""
+def requests_stream(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """A stream of prediction requests from the Parquet files in ``folder`` (see :func:`table_files`)."""
     return (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
@@ -91,7 +99,7 @@ def streaming_prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame
     out = run_dir(spark, "stream_predictions")
     trigrams = stage(model.saved_trigram_counts(read_table(spark, data_dir, "saved_trigrams")), f"{out}/trigrams")
     best = stage(ranking.best_continuations(scoring.score_trigrams(trigrams)), f"{out}/best")
-    start_prediction_lookup(requests_stream(spark, data_dir), best, out).awaitTermination()
+    start_prediction_lookup(requests_stream(spark, table_files(data_dir, "prediction_requests")), best, out).awaitTermination()
     return answered(spark, out)
 
 
@@ -100,7 +108,7 @@ def streaming_requests_per_minute(spark: SparkSession, data_dir: str, lateness:
     the watermark (latest request time minus ``lateness``) passes its end.
     Retries of a request inside the lateness allowance count once."""
     out = run_dir(spark, "stream_per_minute")
-    reqs = requests_stream(spark, data_dir).withWatermark("requested_at", lateness)
+    reqs = requests_stream(spark, table_files(data_dir, "prediction_requests")).withWatermark("requested_at", lateness)
     once = reqs.dropDuplicatesWithinWatermark(["request_id"])
     per_minute = once.groupBy(F.window("requested_at", "1 minute")).agg(
         F.count(F.lit(1)).cast("long").alias("requests")
