@@ -7,7 +7,7 @@ by that symbol, keeping the order of the round before (Bauer, Cox and Rosone).
 Equal strings then are neighbours.
 
 To spread this over a cluster, every window of ``length`` bytes is filed under an
-anchor, the piece of ``ANCHOR`` bytes in it whose hash is smallest. Equal windows
+anchor, the piece of half its length in it whose hash is smallest. Equal windows
 have equal anchors, so only windows whose anchor occurs again need comparing, and
 those of one anchor meet in one bin. Neighbouring windows mostly share an anchor and
 travel together as one slice of text; equal slices travel once.
@@ -26,7 +26,6 @@ from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, text_blocks
 from trilex.plans.staging import stage
 
-ANCHOR = 32
 BLOCK = 1 << 21
 SEGMENT = 1 << 20
 PLACE_BITS = 24
@@ -78,12 +77,13 @@ def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
         return
     joined = Joined([s for _, _, s in segments])
     data = joined.data
-    at = np.arange(len(data) - ANCHOR + 1)
-    names = SpanHash(data).of(at, at + ANCHOR)
+    size = length // 2
+    at = np.arange(len(data) - size + 1)
+    names = SpanHash(data).of(at, at + size)
     # the smallest hash in each window, the leftmost of equal ones
     place = np.uint64((1 << PLACE_BITS) - 1)
     least, reach = names & ~place | at.astype(np.uint64), 1
-    span = length - ANCHOR + 1
+    span = length - size + 1
     while reach < span:
         step = min(reach, span - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -135,7 +135,10 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     )
     different = found.groupBy("anchor", "slice").agg(F.count(F.lit(1)).alias("n"), F.any_value("bytes").alias("bytes"))
     different = stage(different, f"{folder}/different")
-    size = different.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    # an anchor with one slice has nothing left to compare
+    several = different.groupBy("anchor").count().where("count > 1").select("anchor")
+    unlike = stage(different.join(several, "anchor", "left_semi").select("anchor", "slice", "bytes"), f"{folder}/unlike")
+    size = unlike.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     bins = size // BIN_BYTES + 1
 
     def compare(table: pa.Table) -> pa.Table:
@@ -152,7 +155,7 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
 
     # a slice found twice is repeated as a whole; the others are compared within their anchor
     twice = different.where("n > 1").select("anchor", "slice", F.lit(0).cast("long").alias("from"), F.octet_length("bytes").cast("long").alias("to"))
-    binned = different.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
+    binned = unlike.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
     compared = binned.groupBy("bin").applyInArrow(compare, "anchor long, slice long, `from` long, `to` long")
     covered = stage(twice.union(compared), f"{folder}/covered")
     places = found.select("anchor", "slice", "text_key", "start").join(covered, ["anchor", "slice"])
