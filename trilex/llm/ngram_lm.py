@@ -6,8 +6,10 @@ covers unseen words. How far each is trusted depends on how often the context wa
 seen; the weights for each range of context counts are learned by expectation
 maximisation on part of the training texts, with counts from the rest.
 
-Words travel as 64-bit hashes, and each batch of texts counts its pairs before
-they are shuffled.
+To keep word pairs from being shuffled one by one, texts are read in blocks. A
+block asks once for each of its different words and pairs, in pieces filed by
+hash. Where the pieces with the same hashes meet, their counts are added up and
+go back to the blocks in the order in which they were asked for.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,56 +27,148 @@ from trilex.llm.blocks import Joined, SpanHash, text_blocks
 from trilex.plans.staging import stage
 
 END, START = 1, 2  # stand for the end of a text and for what precedes its first word
-PAIRS = "text_key long, part int, before long, word long, n long"
+BLOCK = 8 << 20
+BUCKET_TOKENS = 500_000
 ROUNDS = 12
 MAX_BUCKET = 40
 
 
-def text_pairs(texts: DataFrame) -> DataFrame:
-    """(text_key, part, before, word, n): each text's neighbouring tokens, from (text_key, part, text)."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Non-negative integers in as few bytes each as the largest needs, equal places together."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + planes.tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<u8").ravel()
+
+
+def word_blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of texts of the same part, from (text_key, part, text).
+
+    ``words`` has the hashes of a block's different words, ``tokens`` the place
+    of every token in them and ``lengths`` the number of tokens of each text.
+    """
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, some in text_blocks(batch, "text"):
-                joined = Joined(some, lower=True)
-                starts, ends, firsts = joined.words()
-                # an end after each text's last word, a start before its first
-                words = np.insert(SpanHash(joined.data).of(starts, ends).view(np.int64), firsts[1:], END)
-                text = np.repeat(np.arange(len(some)), np.diff(firsts) + 1)
-                before = np.concatenate([[START], words[:-1]])
-                before[np.concatenate([[True], text[1:] != text[:-1]])] = START
-                order = np.lexsort((words, before, text))
-                text, before, words = text[order], before[order], words[order]
-                new = np.ones(len(text), bool)
-                new[1:] = (text[1:] != text[:-1]) | (before[1:] != before[:-1]) | (words[1:] != words[:-1])
-                first = np.flatnonzero(new)
-                take = pa.array(row + text[first])
+            for part in batch.column("part").unique():
+                same = batch.filter(pc.equal(batch.column("part"), part))
+                for row, some in text_blocks(same, "text", BLOCK):
+                    joined = Joined(some, lower=True)
+                    starts, ends, firsts = joined.words()
+                    hashes = np.insert(SpanHash(joined.data).of(starts, ends), firsts[1:], END)
+                    words, tokens = np.unique(hashes, return_inverse=True)
+                    keys = same.column("text_key").slice(row, len(some)).to_pylist()
+                    lengths = np.diff(firsts) + 1
+                    yield pa.RecordBatch.from_pylist(
+                        [{"part": part.as_py(), "n_tokens": len(tokens), "text_keys": keys, "lengths": packed(lengths),
+                          "words": packed(words), "tokens": packed(tokens)}],
+                        pa.schema([("part", pa.int32()), ("n_tokens", pa.int64()), ("text_keys", pa.list_(pa.int64())),
+                                   ("lengths", pa.binary()), ("words", pa.binary()), ("tokens", pa.binary())]),
+                    )
+
+    schema = "part int, n_tokens long, text_keys array<long>, lengths binary, words binary, tokens binary"
+    return texts.select("text_key", "part", "text").mapInArrow(index, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+class Block:
+    """A block's different words and pairs; ``pair[i]`` is the pair that token ``i`` ends."""
+
+    def __init__(self, lengths: bytes, words: bytes, tokens: bytes):
+        self.words, self.tokens = unpacked(words), unpacked(tokens).astype(np.int64)
+        self.begins = np.concatenate([[0], np.cumsum(unpacked(lengths).astype(np.int64))])
+        before = np.concatenate([[0], self.tokens[:-1] + 1])
+        before[self.begins[:-1]] = 0
+        size = len(self.words)
+        pairs, self.pair, self.times = np.unique(before * size + self.tokens, return_inverse=True, return_counts=True)
+        self.before, self.word = pairs // size, pairs % size
+        named = np.concatenate([np.array([START], np.uint64), self.words])
+        joint = (named[self.before] * np.uint64(0x9E3779B97F4A7C15)) ^ self.words[self.word]
+        joint = (joint ^ (joint >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        joint ^= joint >> np.uint64(29)
+        # the last bit tells words from pairs
+        names = np.concatenate([self.words | np.uint64(1), joint & ~np.uint64(1)])
+        self.order = np.argsort(names)
+        self.names = names[self.order]
+
+    def counts(self) -> np.ndarray:
+        """How often each name occurs in the block."""
+        return np.concatenate([np.bincount(self.tokens, minlength=len(self.words)), self.times])[self.order]
+
+    def estimates(self, found: np.ndarray, total: int, distinct: int) -> dict[str, np.ndarray]:
+        """For each pair: the range of its context's count, and the three estimates, from the counts found for all names."""
+        counts = np.empty(len(self.order), np.int64)
+        counts[self.order] = found
+        words, pairs = np.split(counts, [len(self.words)])
+        # a text has one start and one end
+        end = np.searchsorted(self.words, np.uint64(END))
+        context = np.concatenate([words[[end]], words])[self.before]
+        return {
+            "bucket": np.where(context > 0, np.frexp(context)[1], 0).astype(np.int32),
+            "p2": pairs / np.maximum(context, 1),
+            "p1": words[self.word] / max(total, 1),
+            "p0": (words[self.word] + 0.5) / (total + 0.5 * (distinct + 1)),
+        }
+
+
+def total_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """(block, part, bucket, all_n, main_n, all_words, main_words): counts in all training texts and in those of part 2.
+
+    The counts are of the block's names in their order, a piece for each bucket.
+    The numbers of different words are those of the bucket, in one row of each.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row["lengths"], row["words"], row["tokens"])
+                counts = block.counts()
+                bucket = ((block.names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                pieces = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(bucket)])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_key").take(take), batch.column("part").take(take), pa.array(before[first]),
-                     pa.array(words[first]), pa.array(np.diff([*first, len(text)]))],
-                    ["text_key", "part", "before", "word", "n"],
+                    [pa.array(bucket[cuts]), pa.array([row["block"]] * len(cuts), pa.int64()), pa.array([row["part"]] * len(cuts), pa.int32()),
+                     pa.array([packed(np.diff(block.names[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
+                     pa.array([packed(counts[p]) for p in pieces], pa.binary())],
+                    ["bucket", "block", "part", "names", "n"],
                 )
 
-    return texts.select("text_key", "part", "text").mapInArrow(count, PAIRS)
-
+    def answer(table: pa.Table) -> pa.Table:
+        names = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table.column("names").to_pylist()]
+        sizes = [len(x) for x in names]
+        part = np.repeat(table.column("part").to_numpy(), sizes)
+        n = np.concatenate([unpacked(x) for x in table.column("n").to_pylist()])
+        distinct, place = np.unique(np.concatenate(names), return_inverse=True)
+        is_word = distinct % np.uint64(2) == 1
+        columns = [table.column(c) for c in ("block", "part", "bucket")]
+        different = []
+        for counted in (part > 0, part == 2):
+            sums = np.bincount(place, n * counted).astype(np.int64)
+            pieces = np.split(sums[place], np.cumsum(sizes)[:-1])
+            columns.append(pa.array([packed(x) for x in pieces], pa.binary()))
+            different.append([int(np.count_nonzero(sums[is_word])), *[0] * (len(sizes) - 1)])
+        return pa.table([*columns, *different], names=["block", "part", "bucket", "all_n", "main_n", "all_words", "main_words"])
+
+    asked = blocks.select("block", "part", "lengths", "words", "tokens").mapInArrow(
+        ask, "bucket long, block long, part int, names binary, n binary"
+    )
+    return asked.groupBy("bucket").applyInArrow(
+        answer, "block long, part int, bucket long, all_n binary, main_n binary, all_words long, main_words long"
+    )
 
-def _bucket(context: Column) -> Column:
-    """Contexts seen equally often up to a factor of two share their weights; 0 for unseen ones."""
-    return F.when(context > 0, F.floor(F.log2(context.cast("double"))) + 1).otherwise(0).cast("int")
 
+def leading_bits(count: np.ndarray) -> np.ndarray:
+    """Counts below 16 as they are, larger ones with zeros after their four leading bits.
 
-def _estimates(pairs: DataFrame, words: DataFrame, count: str, total: int, distinct: int) -> DataFrame:
-    """Add bucket and the three estimates p2, p1, p0, from the counts in column ``count``."""
-    of = words.select("word", F.col(count).alias("_word_n"))
-    contexts = pairs.groupBy("before").agg(F.sum(count).alias("_context_n"))
-    contexts = stage(contexts, f"{run_dir(pairs.sparkSession, 'contexts')}/{count}")
-    context, word = F.col("_context_n"), F.col("_word_n")
-    return pairs.join(of, "word").join(contexts, "before").select(
-        *pairs.columns, _bucket(context).alias("bucket"),
-        F.coalesce(F.try_divide(F.col(count).cast("double"), context), F.lit(0.0)).alias("p2"),
-        (word / F.lit(float(max(total, 1)))).alias("p1"),
-        ((word + 0.5) / (total + 0.5 * (distinct + 1))).alias("p0"),
-    )
+    This keeps the table that the weights are learned from small, however large the counts are.
+    """
+    shift = np.maximum(np.frexp(count)[1] - 4, 0)
+    return count >> shift << shift
 
 
 def learn_weights(held: DataFrame) -> list[tuple[float, float, float]]:
@@ -99,46 +194,53 @@ def score_texts(documents: DataFrame, part: Column) -> DataFrame:
     token alone. Scores depend on the text only, and repeated rows count each.
     """
     folder = run_dir(documents.sparkSession, "language-model")
-    keyed = documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
-    occurrences = text_pairs(keyed.select("text_key", part.cast("int").alias("part"), "text"))
-    n_if = lambda test: F.sum(F.when(test, F.col("n")).otherwise(0))
-    pairs = stage(
-        occurrences.groupBy("before", "word").agg(
-            n_if(F.col("part") > 0).alias("all"), n_if(F.col("part") == 2).alias("main"), n_if(F.col("part") == 1).alias("held")
-        ),
-        f"{folder}/pairs",
-    )
-    words = stage(pairs.groupBy("word").agg(F.sum("all").alias("all"), F.sum("main").alias("main")), f"{folder}/words")
-    totals = words.agg(
-        F.sum("all").alias("all"), F.sum("main").alias("main"),
-        F.count_if(F.col("all") > 0).alias("all_words"), F.count_if(F.col("main") > 0).alias("main_words"),
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    blocks = stage(word_blocks(documents.select("text", key.alias("text_key"), part.cast("int").alias("part"))), f"{folder}/blocks")
+    tokens = blocks.agg(
+        F.sum("n_tokens").alias("n"), F.sum(F.when(F.col("part") > 0, F.col("n_tokens"))).alias("all"),
+        F.sum(F.when(F.col("part") == 2, F.col("n_tokens"))).alias("main"),
     ).first()
-    held = _estimates(pairs, words, "main", totals["main"] or 0, totals["main_words"]).where("held > 0")
-    weights = learn_weights(stage(held.select("bucket", "p2", "p1", "p0", F.col("held").alias("n")), f"{folder}/held"))
-    table = F.array(*(F.array(*map(F.lit, w)) for w in weights))
-    w = lambda i: F.element_at(F.element_at(table, F.col("bucket") + 1), i + 1)
-    final = _estimates(pairs, words, "all", totals["all"] or 0, totals["all_words"])
-    known = stage(
-        final.select(
-            "before", "word", (F.col("p1") > 0).alias("known"), F.log10("p0").alias("base"),
-            F.log10(w(0) * F.col("p2") + w(1) * F.col("p1") + w(2) * F.col("p0")).alias("log_p"),
-        ),
-        f"{folder}/model",
+    all_tokens, main_tokens = tokens["all"] or 0, tokens["main"] or 0
+    counts = stage(total_counts(blocks, (tokens["n"] or 0) // BUCKET_TOKENS + 1), f"{folder}/counts")
+    words = counts.agg(F.sum("all_words").alias("all"), F.sum("main_words").alias("main")).first()
+    all_words, main_words = words["all"] or 0, words["main"] or 0
+
+    def block_of(table: pa.Table) -> Block:
+        return Block(*(table.column(c)[0].as_py() for c in ("lengths", "words", "tokens")))
+
+    def in_order(replies: pa.Table) -> np.ndarray:
+        return np.concatenate([unpacked(x) for x in replies.sort_by("bucket").column("n").to_pylist()]).astype(np.int64)
+
+    def held_pairs(table: pa.Table, replies: pa.Table) -> pa.Table:
+        block = block_of(table)
+        found = block.estimates(leading_bits(in_order(replies)), main_tokens, main_words)
+        return pa.table({**found, "n": block.times})
+
+    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
+        block = block_of(table)
+        found = block.estimates(in_order(replies), all_tokens, all_words)
+        mixed = sum(weights[found["bucket"], i] * found[p] for i, p in enumerate(("p2", "p1", "p0")))
+        by_text = lambda of_pair: np.add.reduceat(of_pair[block.pair], block.begins[:-1])
+        return pa.table({
+            "text_key": table.column("text_keys")[0].values,
+            "n_tokens": np.diff(block.begins),
+            "n_known": by_text((found["p1"] > 0).astype(np.int64)),
+            "base_score": by_text(np.log10(found["p0"])),
+            "score": by_text(np.log10(mixed)),
+        })
+
+    def with_counts(some: DataFrame, replies: DataFrame, count: str):
+        return some.groupBy("block").cogroup(replies.select("block", "bucket", F.col(count).alias("n")).groupBy("block"))
+
+    pairs = with_counts(blocks.where("part = 1"), counts.where("part = 1"), "main_n").applyInArrow(
+        held_pairs, "bucket int, p2 double, p1 double, p0 double, n long"
     )
-    # each row of a repeated text adds one end token, which tells how many there are
-    sums = occurrences.join(known, ["before", "word"]).groupBy("text_key").agg(
-        n_if(F.col("word") == END).alias("_rows"), F.sum("n").alias("n_tokens"), n_if(F.col("known")).alias("n_known"),
-        F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(F.col("n") * F.col("log_p")).alias("score"),
+    weights = np.array(learn_weights(stage(pairs.groupBy("bucket", "p2", "p1", "p0").agg(F.sum("n").alias("n")), f"{folder}/held")))
+    scored = with_counts(blocks, counts, "all_n").applyInArrow(
+        score, "text_key long, n_tokens long, n_known long, base_score double, score double"
     )
-    each = lambda c: F.col(c) / F.col("_rows")
-    scores = stage(
-        sums.select(
-            "text_key", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
-            F.lit(totals["all"] or 0).cast("long").alias("train_tokens"),
-            each("base_score").alias("base_score"), each("score").alias("score"),
-        ),
-        f"{folder}/scores",
-    ).withColumnRenamed("text_key", "_key")
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    plain = documents.drop(*added)
-    return plain.join(scores, F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_key")).drop("_key")
+    added = ["n_tokens", "n_known", "base_score", "score"]
+    scores = stage(scored.groupBy("text_key").agg(*(F.any_value(c).alias(c) for c in added)), f"{folder}/scores")
+    scores = scores.select(F.col("text_key").alias("_key"), "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    plain = documents.drop(*added, "train_tokens")
+    return plain.join(scores, key == F.col("_key")).drop("_key")
