@@ -27,7 +27,7 @@ from trilex.llm.blocks import Joined, SpanHash, text_blocks
 from trilex.plans.staging import stage
 
 END, START = 1, 2  # stand for the end of a text and for what precedes its first word
-BLOCK = 8 << 20
+BLOCK = 3 << 20
 BUCKET_TOKENS = 500_000
 ROUNDS = 12
 MAX_BUCKET = 40
@@ -125,7 +125,7 @@ def total_counts(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 block = Block(row["lengths"], row["words"], row["tokens"])
                 counts = block.counts()
                 bucket = ((block.names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
