@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trilex.config import run_dir
+from trilex.plans.staging import stage
+
 from trilex.operators.counts import WORDS
 
 
@@ -70,7 +73,8 @@ def heavy_hitters(
 
     Every key with weight >= fraction * N is returned; a returned key has
     weight >= (fraction - error) * N; each estimate is at most ``error * N``
-    below the true weight. Memory per task is O(1 / error) counters.
+    below the true weight. Memory per task is O(1 / error) counters. The merged
+    summary is stored, so ``records`` is read once.
     """
     k = int(np.ceil(1.0 / error))
     schema = T.StructType(
@@ -78,7 +82,10 @@ def heavy_hitters(
         + [T.StructField("estimate", T.DoubleType()), T.StructField("is_total", T.BooleanType())]
     )
     summaries = records.select(*keys, weight).mapInPandas(_misra_gries(keys, weight, k), schema)
-    merged = summaries.groupBy(*keys, "is_total").agg(F.sum("estimate").alias("estimate"))
+    merged = stage(
+        summaries.groupBy(*keys, "is_total").agg(F.sum("estimate").alias("estimate")),
+        f"{run_dir(records.sparkSession, 'heavy-hitters')}/summary",
+    )
     total = merged.where("is_total").select(F.col("estimate").alias("_n"))
     counters = merged.where(~F.col("is_total")).drop("is_total")
     hot = counters.crossJoin(F.broadcast(total)).where(
