@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trilex.llm.ngram_lm import score_texts
+from trilex.llm.ngram_lm import packed, score_texts, unpacked
+
 
 def part():
     return F.when(F.coalesce(F.col("doc_id"), F.lit(0)) % 5 == 1, 0).when(F.col("doc_id") % 5 == 0, 1).otherwise(2)
@@ -50,3 +52,9 @@ def test_word_order_helps_on_held_out_texts(spark):
 
 def test_no_documents(no_documents):
     assert score_texts(no_documents, part()).count() == 0
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 256, 0], [2**64 - 1, 1], range(70_000)])
+def test_packed_numbers_come_back(numbers):
+    numbers = np.array(numbers, np.uint64)
+    assert unpacked(packed(numbers)).tolist() == numbers.tolist()
