@@ -6,8 +6,9 @@ a component is what links connect. The search is exact:
 1. Documents with equal sets are one node, named by the set's hash.
 2. Similar sets share some n-grams among the first few of each in any common order;
    here common n-grams come last. Nodes that have enough such n-grams with others
-   are brought together. The nodes with an n-gram are linked to the first of them,
-   not paired.
+   are looked at whole: most of all their n-grams must be found in others as well,
+   which a text with one shared passage fails. Those left with a common n-gram are
+   linked to the first of them, not paired.
 3. Nodes brought together lie in the same bin. In a bin, a set looks for others by
    T-occurrence search (DivideSkip): the short inverted lists of its n-grams are
    merged, the long ones only probed for those found. Nodes already connected are
@@ -253,16 +254,6 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> Da
     needed = named.where("node is not null").groupBy("node").agg(F.min("size").alias("size"))
     likely = again.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(needed, "node")
     likely = stage(likely.where(F.col("n") >= shared_first(F.col("size")).cast("long")).select("node"), f"{folder}/likely")
-    found = stage(shared_ngram_links(again.join(likely, "node").select("gram", "node")), f"{folder}/shared")
-    # two rows for each partition of the sort
-    edges = sorted((r.edge, r.a) for r in found.where("edge is not null").collect())
-    over = [(a[1], b[1]) for a, b in zip(edges, edges[1:]) if a[0] == b[0] and a[1] != b[1]]
-    links = found.where("edge is null").select("a", "b").union(spark.createDataFrame(over, "a long, b long"))
-    crowds = components(links, f"{folder}/crowds")
-    members = crowds.select("node", F.col("component").alias("crowd")).union(crowds.select("component", "component").distinct())
-    sizes = stage(members.groupBy("crowd").agg(F.count(F.lit(1)).alias("members")), f"{folder}/sizes")
-    members = stage(members.join(sizes, "crowd"), f"{folder}/members")
-    n_members = members.count()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,11 +263,25 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> Da
                 yield pa.RecordBatch.from_arrays([set_names(grams, begins), np.diff(begins), lists], ["node", "size", "grams"])
 
     every = documents.select("text").mapInArrow(sets, "node long, size long, grams array<long>").where("size > 0")
-    wanted = F.broadcast(members) if n_members <= BROADCAST_NODES else members
-    full = stage(
-        every.join(wanted, "node").groupBy("node", "size", "crowd", "members").agg(F.any_value("grams").alias("grams")),
-        f"{folder}/sets",
-    )
+    wanted = F.broadcast(likely) if likely.count() <= BROADCAST_NODES else likely
+    full = stage(every.join(wanted, "node").groupBy("node", "size").agg(F.any_value("grams").alias("grams")), f"{folder}/sets")
+    # now the order is known exactly: rarest first, and those of one set alone take the first places
+    postings = full.select(F.explode("grams").alias("gram"), "node", "size")
+    often = stage(postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{folder}/often")
+    ordered = postings.join(often, "gram").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("shared"))
+    places = F.size("shared") - F.ceil(F.col("size") * rule.percent / 100).cast("int") + 1
+    close = ordered.where(places > 0).select("node", F.explode(F.slice("shared.gram", F.lit(1), places)).alias("gram"))
+    found = stage(shared_ngram_links(close.select("gram", "node")), f"{folder}/shared")
+    # two rows for each partition of the sort
+    edges = sorted((r.edge, r.a) for r in found.where("edge is not null").collect())
+    over = [(a[1], b[1]) for a, b in zip(edges, edges[1:]) if a[0] == b[0] and a[1] != b[1]]
+    links = found.where("edge is null").select("a", "b").union(spark.createDataFrame(over, "a long, b long"))
+    crowds = components(links, f"{folder}/crowds")
+    members = crowds.select("node", F.col("component").alias("crowd")).union(crowds.select("component", "component").distinct())
+    sizes = stage(members.groupBy("crowd").agg(F.count(F.lit(1)).alias("members")), f"{folder}/sizes")
+    members = stage(members.join(sizes, "crowd"), f"{folder}/members")
+    n_members = members.count()
+    full = stage(full.join(members, "node"), f"{folder}/placed")
     bins = n_members // BIN_NODES + 1
     parts = F.ceil(F.col("members") / BIN_NODES).cast("int")
     crowded = F.col("members") > BIN_NODES
