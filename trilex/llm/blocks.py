@@ -91,6 +91,11 @@ class SpanHash:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of every span of ``size`` bytes, from the left."""
+        sums = self.sums
+        return _mixed((sums[size:] - sums[:-size]) * self.inverse[: len(sums) - size])
+
 
 def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within one text, and each run's text.

@@ -2,8 +2,8 @@
 
 A byte goes if a string of ``length`` bytes that covers it starts anywhere else.
 Such strings are found in a suffix array over many texts, built column by column:
-each round puts one more symbol in front of every text's suffixes and orders them
-by that symbol, keeping the order of the round before (Bauer, Cox and Rosone).
+each round puts more symbols in front of every text's suffixes and orders them
+by these, keeping the order of the round before (Bauer, Cox and Rosone).
 Equal strings then are neighbours.
 
 To spread this over a cluster, every window of ``length`` bytes is filed under an
@@ -26,10 +26,9 @@ from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, text_blocks
 from trilex.plans.staging import stage
 
-BLOCK = 1 << 21
-SEGMENT = 1 << 20
+BLOCK = SEGMENT = 1 << 18
 PLACE_BITS = 24
-BIN_BYTES = 200_000
+BIN_BYTES = 80_000
 BROADCAST_ANCHORS = 4_000_000
 ADDED = ("text_bytes", "n_bytes", "n_removed", "n_spans")
 
@@ -38,14 +37,22 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     """Starts of all non-empty suffixes of the texts ``data[starts[i]:ends[i]]``, in order.
 
     Suffixes that are equal to their text's end stay in the order of the texts.
-    The texts must not touch.
+    The texts must not touch. A round adds two columns: suffixes of no and of one
+    symbol are its seeds, all others are two symbols longer than one in order.
     """
-    begins = np.zeros(len(data) + 1, bool)
-    begins[starts] = True
-    order = ends
-    for _ in range(int((ends - starts).max(initial=0))):
-        longer = order[~begins[order]] - 1
-        order = np.concatenate([ends, longer[np.argsort(data[longer], kind="stable")]])
+    before = np.full(len(data) + 1, 2, np.uint8)  # symbols in front of a place, counted up to two
+    before[starts + 1] = 1
+    before[starts] = 0
+    goes_on = before == 2
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    single = ends[ends > starts] - 1
+    single = single[np.argsort(data[single], kind="stable")]
+    alone = data[single].astype(np.uint16) << 8  # comes before all pairs with this first symbol
+    order = np.concatenate([ends, single])
+    for _ in range(int((ends - starts).max(initial=0)) // 2):
+        longer = order[goes_on[order]] - 2
+        symbols = np.concatenate([alone, pairs[longer]])
+        order = np.concatenate([ends, np.concatenate([single, longer])[np.argsort(symbols, kind="stable")]])
     return order[len(ends) :]
 
 
@@ -63,10 +70,11 @@ def repeated_windows(slices: list[bytes], length: int) -> tuple[np.ndarray, np.n
 
 
 def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, anchor hash, start, end) of the slices of all texts, and the array they are cut from.
+    """(text, anchor hash, slice hash, start, end, shift) of the slices of all texts, and the array they are cut from.
 
     A slice covers neighbouring windows with the same anchor. Long texts are
-    worked on in overlapping segments that have no window in common.
+    worked on in overlapping segments that have no window in common; ``shift`` turns
+    a place in the array into one in the text.
     """
     segments = [
         (i, at, text[at : at + SEGMENT + length - 1])
@@ -78,25 +86,26 @@ def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
     joined = Joined([s for _, _, s in segments])
     data = joined.data
     size = length // 2
-    at = np.arange(len(data) - size + 1)
-    names = SpanHash(data).of(at, at + size)
+    hashes = SpanHash(data)
+    names = hashes.windows(size)
     # the smallest hash in each window, the leftmost of equal ones
     place = np.uint64((1 << PLACE_BITS) - 1)
-    least, reach = names & ~place | at.astype(np.uint64), 1
+    least, reach = names & ~place | np.arange(len(names), dtype=np.uint64), 1
     span = length - size + 1
     while reach < span:
         step = min(reach, span - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     anchor = (least & place).astype(np.int64)
-    window = np.arange(len(anchor))
-    owner = np.searchsorted(joined.starts, window, "right") - 1
-    inside = (owner >= 0) & (window + length <= joined.ends[owner])
-    window, anchor, owner = window[inside], anchor[inside], owner[inside]
-    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])]))
-    last = np.append(first[1:], len(window)) - 1
+    first = np.union1d(joined.starts, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
+    owner = np.searchsorted(joined.starts, first, "right") - 1
+    final = joined.ends[owner] - length
+    last = np.minimum(np.append(first[1:], len(anchor)) - 1, final)
+    inside = first <= final
+    begin, owner = first[inside], owner[inside]
+    end = last[inside] + length
     text, base = (np.array([s[k] for s in segments], np.int64) for k in (0, 1))
-    begin, end = window[first], window[last] + length
-    yield text[owner[first]], names[anchor[first]].view(np.int64), begin, end, base[owner[first]] - joined.starts[owner[first]], data
+    found = names[anchor[begin]], hashes.of(begin, end)
+    yield text[owner], *(x.view(np.int64) for x in found), begin, end, base[owner] - joined.starts[owner], data
 
 
 def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
@@ -116,8 +125,7 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for row, texts in text_blocks(batch, "text", BLOCK):
-                for text, anchor, begin, end, shift, data in anchored_slices(texts, length):
-                    name = SpanHash(data).of(begin, end).view(np.int64)
+                for text, anchor, name, begin, end, shift, data in anchored_slices(texts, length):
                     raw = data.tobytes()
                     cut = pa.array([raw[b:e] for b, e in zip(begin.tolist(), end.tolist())], pa.binary())
                     yield pa.RecordBatch.from_arrays(
