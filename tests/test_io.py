@@ -125,3 +125,28 @@ def test_clean_corpus_builds_with_an_empty_quarantine(spark, out_dir):
     ranked, rejects = model.build_model(lines, os.path.join(out_dir, "build"))
     assert rejects.count() == 0
     assert sorted((r.w3, r.rank) for r in ranked.collect()) == [("c", 1), ("d", 2)]
+
+
+def test_a_stopped_build_resumes_from_its_counts(spark, out_dir):
+    from trilex.plans import model
+
+    # a made-up corpus
+    lines = spark.createDataFrame([(1, "a b c\t1990\t2"), (2, "a b d\t1991\t1")], "record_no long, line string")
+    whole, _ = model.build_model(lines, os.path.join(out_dir, "whole"))
+    stopped = os.path.join(out_dir, "stopped")
+    with pytest.raises(FileNotFoundError):
+        model.resume_model(spark, stopped)
+    model.count_and_quarantine(lines, f"{stopped}/stage")
+    assert sorted(model.resume_model(spark, stopped).collect()) == sorted(whole.collect())
+    assert _file_lines(f"{stopped}/model") == _file_lines(os.path.join(out_dir, "whole/model"))
+
+
+def test_a_replayed_batch_keeps_its_snapshot(spark, out_dir):
+    from trilex.streaming import ingest
+
+    counted = spark.createDataFrame([("a", "b", "c", 2)], TRI_SCHEMA)
+    counted.write.parquet(os.path.join(out_dir, "increments/batch=0"))
+    ingest.compact_counts(spark, out_dir, 0)
+    files = glob.glob(os.path.join(out_dir, "snapshots/upto=0/part-*"))
+    assert ingest.compact_counts(spark, out_dir, 0).count() == 1
+    assert glob.glob(os.path.join(out_dir, "snapshots/upto=0/part-*")) == files

@@ -1,12 +1,14 @@
 """Command line for running the jobs with spark-submit or python -m trilex.
 
     python -m trilex build-model --corpus CORPUS.parquet --out DIR [--drop-ties]
+    python -m trilex resume-model --out DIR [--drop-ties]
     python -m trilex rebuild-model --counts COUNTS_DIR --out DIR
     python -m trilex job NAME --data DATA_DIR --out RESULT_DIR
 
 ``build-model`` reads a (record_no, line) corpus table and writes DIR/stage
 (trigram counts and quarantine) and DIR/model (the published text model).
-``rebuild-model`` resumes from a saved trigram count folder of text files.
+``resume-model`` goes on from DIR/stage when a build stopped after it.
+``rebuild-model`` starts from a saved trigram count folder of text files.
 ``job`` runs one function of :mod:`trilex.plans.jobs` (or a streaming job)
 over a folder of tables and stores its result as Parquet.
 """
@@ -46,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--corpus", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--drop-ties", action="store_true")
+    c = sub.add_parser("resume-model", help="stored counts of a stopped build to published model")
+    c.add_argument("--out", required=True)
+    c.add_argument("--drop-ties", action="store_true")
     r = sub.add_parser("rebuild-model", help="saved trigram counts (text) to published model")
     r.add_argument("--counts", required=True)
     r.add_argument("--out", required=True)
@@ -63,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build-model":
         ranked, rejects = model.build_model(read_ngram_table(spark, args.corpus), args.out, args.drop_ties)
         print(f"model rows: {ranked.count()}, rejected lines: {rejects.count()}")
+    elif args.command == "resume-model":
+        print(f"model rows: {model.resume_model(spark, args.out, args.drop_ties).count()}")
     elif args.command == "rebuild-model":
         ranked = model.rebuild_model(read_text_lines(spark, args.counts), args.out)
         print(f"model rows: {ranked.count()}")

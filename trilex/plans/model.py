@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from trilex.functions import parse
 from trilex.operators import counts, ranking, records, scoring
-from trilex.plans.staging import read_parquet_or_empty, stage
+from trilex.plans.staging import path_exists, read_parquet_or_empty, stage
 from trilex.sinks.text import write_ranked_model
 from trilex.sources import saved
 
 COUNTS_KIND, REJECTS_KIND = "counts", "rejects"
+COUNTS_SCHEMA = "w1 string, w2 string, w3 string, n3 long"
 
 
 def count_and_quarantine(lines: DataFrame, stage_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -55,9 +56,7 @@ def count_and_quarantine(lines: DataFrame, stage_dir: str) -> tuple[DataFrame, D
     )
     grouped.write.mode("overwrite").partitionBy("kind").parquet(stage_dir)
     spark = lines.sparkSession
-    trigrams = read_parquet_or_empty(
-        spark, f"{stage_dir}/kind={COUNTS_KIND}", "w1 string, w2 string, w3 string, n3 long"
-    )
+    trigrams = read_parquet_or_empty(spark, f"{stage_dir}/kind={COUNTS_KIND}", COUNTS_SCHEMA)
     rejects = read_parquet_or_empty(
         spark, f"{stage_dir}/kind={REJECTS_KIND}", "record_no long, line string, reason string"
     )
@@ -84,11 +83,19 @@ def build_model(lines: DataFrame, out_dir: str, drop_ties: bool = False) -> tupl
     kind) and ``out_dir/model`` (text lines in published order, replacing any
     earlier model). Returns (ranked model, rejects).
     """
-    trigrams, rejects = count_and_quarantine(lines, f"{out_dir}/stage")
+    _, rejects = count_and_quarantine(lines, f"{out_dir}/stage")
+    return resume_model(lines.sparkSession, out_dir, drop_ties), rejects
+
+
+def resume_model(spark: SparkSession, out_dir: str, drop_ties: bool = False) -> DataFrame:
+    """Go on with a build that stopped after its counts were stored in ``out_dir/stage``."""
+    if not path_exists(spark, f"{out_dir}/stage/_SUCCESS"):
+        raise FileNotFoundError(f"{out_dir}/stage holds no complete counts; build the model from the corpus")
+    trigrams = read_parquet_or_empty(spark, f"{out_dir}/stage/kind={COUNTS_KIND}", COUNTS_SCHEMA)
     scores = scoring.score_trigrams(trigrams)
     if drop_ties:
         scores = ranking.collapse_ties(scores)
-    return rank_and_publish(scores, f"{out_dir}/model"), rejects
+    return rank_and_publish(scores, f"{out_dir}/model")
 
 
 def rebuild_model(saved_lines: DataFrame, out_dir: str, publish: bool = True) -> DataFrame:

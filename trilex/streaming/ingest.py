@@ -136,6 +136,8 @@ def compact_counts(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
     """
     inc = read_parquet_or_empty(spark, f"{out_dir}/increments", INCREMENT_SCHEMA)
     base = _latest_snapshot(spark, out_dir)
+    if base >= upto:  # a replayed batch: the snapshot is complete and may be in use
+        return spark.read.parquet(f"{out_dir}/snapshots/upto={base}")
     rows = inc.where((F.col("batch") > base) & (F.col("batch") <= upto)).select(*counts.WORDS, "n3")
     if base >= 0:
         rows = rows.unionByName(
