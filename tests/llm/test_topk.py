@@ -26,6 +26,14 @@ def test_search_matches_brute_force(spark, dims, spread):
     assert sorted(map(tuple, got.collect())) == brute_force(vectors, {i: v for i, v in vectors if i % 20 == 0}, 20)
 
 
+def test_one_segment_gives_all_neighbours(spark):
+    rng = random.Random(5)
+    vectors = [(i, [float(rng.randint(-20, 20)) for _ in range(24)]) for i in range(120)]
+    df = spark.createDataFrame(vectors, "id long, vector array<double>")
+    got = top_inner_products(df, df, 20)
+    assert sorted(map(tuple, got.collect())) == brute_force(vectors, dict(vectors), 20)
+
+
 def test_odd_vectors(spark):
     rows = [(0, [0.5, -0.01]), (1, None), (2, [1.0, None]), (3, [math.nan, 1.0]), (4, [math.inf, 0.0]), (5, [1.0, 1.0]),
             (6, []), (None, [1.0, 1.0]), (5, [1.0, 1.0])]

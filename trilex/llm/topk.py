@@ -49,7 +49,7 @@ class SortedLists:
     def _best(self, scores: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
         """Positions of the k best scores in each row; equal scores go by place, that is by id."""
         rank = scores.astype(np.int64) * len(self.ids) - places
-        rank[scores == -np.inf] = np.iinfo(np.int64).min
+        rank[scores == -np.inf] = -np.iinfo(np.int64).max  # the smallest number has no negative
         return np.argpartition(-rank, k - 1, axis=-1)[..., :k] if scores.shape[-1] > k else np.argsort(-rank, axis=-1)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
