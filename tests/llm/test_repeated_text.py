@@ -53,5 +53,23 @@ def test_removal_matches_table_of_strings(spark, documents, monkeypatch, segment
     )
 
 
+def test_equal_windows_of_a_long_text_share_an_anchor(monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK", 1000)
+    monkeypatch.setattr(repeated_text, "SEGMENT", 1000)
+    monkeypatch.setattr(repeated_text, "PLACE_BITS", 11)
+    rng = random.Random(8)
+    letters = lambda n: bytes(rng.choice(b"abcdefgh") for _ in range(n))
+    passage = letters(300)
+    text = letters(500) + passage + letters(6000) + passage + letters(700)
+    anchors, seen = {}, 0
+    for _, anchor, _, begin, end, shift, _ in repeated_text.anchored_slices([text], 64):
+        for a, b, e in zip(anchor.tolist(), (begin + shift).tolist(), (end + shift).tolist()):
+            for at in range(b, e - 63):
+                anchors.setdefault(text[at : at + 64], set()).add(a)
+                seen += 1
+    assert seen == len(text) - 63
+    assert all(len(found) == 1 for found in anchors.values())
+
+
 def test_no_documents(no_documents):
     assert without_repeats(no_documents).count() == 0

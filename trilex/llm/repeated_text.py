@@ -74,15 +74,26 @@ def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
 
     A slice covers neighbouring windows with the same anchor. Long texts are
     worked on in overlapping segments that have no window in common; ``shift`` turns
-    a place in the array into one in the text.
+    a place in the array into one in the text. An array holds segments of up to
+    BLOCK bytes, so that every place in it fits PLACE_BITS.
     """
     segments = [
         (i, at, text[at : at + SEGMENT + length - 1])
         for i, text in enumerate(texts)
         for at in range(0, max(len(text) - length + 1, 0), SEGMENT)
     ]
-    if not segments:
-        return
+    first, held = 0, 0
+    for k, (_, _, segment) in enumerate(segments):
+        if held and held + len(segment) > BLOCK:
+            yield _slices_of(segments[first:k], length)
+            first, held = k, 0
+        held += len(segment)
+    if segments:
+        yield _slices_of(segments[first:], length)
+
+
+def _slices_of(segments: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
+    """The slices of some segments (text, place in the text, bytes)."""
     joined = Joined([s for _, _, s in segments])
     data = joined.data
     size = length // 2
@@ -105,7 +116,7 @@ def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
     end = last[inside] + length
     text, base = (np.array([s[k] for s in segments], np.int64) for k in (0, 1))
     found = names[anchor[begin]], hashes.of(begin, end)
-    yield text[owner], *(x.view(np.int64) for x in found), begin, end, base[owner] - joined.starts[owner], data
+    return text[owner], *(x.view(np.int64) for x in found), begin, end, base[owner] - joined.starts[owner], data
 
 
 def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
