@@ -60,6 +60,14 @@ def test_mix_meets_targets(documents):
     assert sorted(map(repr, again)) == sorted(map(repr, rows))
 
 
+def test_small_source_of_short_texts_meets_its_target(spark):
+    rows = spark.range(24_060).selectExpr("id as doc_id", "if(id < 60, 'a', 'b') as source", "if(id < 60, 10L, 50L) as size")
+    mixed = mixing.mix_sources(rows, 24_060).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"))
+    found = {r.source: r for r in mixed.collect()}
+    assert found["a"].target == 1200
+    assert all(abs(r.taken - r.target) <= 64 for r in found.values()), found
+
+
 def test_mixed_texts_hold_the_words_taken(documents):
     base = documents.select("doc_id", "text", "lang", "source", "n_chars").where("doc_id is not null").dropDuplicates(["doc_id"])
     n = base.count()

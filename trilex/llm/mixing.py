@@ -4,7 +4,8 @@ The mix is made of blocks of equally many words. Each source gets whole blocks
 by highest quotients ``target / (2 * blocks + 1)``, and in the same way each
 source's blocks go to the shards its documents are dealt into. In a shard, the
 documents of a source stand in a seeded order, and the first blocks of that
-sequence are taken; a quota above the sequence's length starts it again.
+sequence are taken; a quota above the sequence's length starts it again. What a
+quota has above two copies goes to the source's other shards.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trilex.config import run_dir
 from trilex.llm.columns import SPACE, hash_bucket, let, word_count
+from trilex.plans.staging import stage
 
 WEIGHTS = (5, 2, 1)
 DOCUMENTS_PER_SHARD = 400
@@ -95,8 +98,15 @@ def mix_sources(
     shards = min(MAX_SHARDS, n_documents // DOCUMENTS_PER_SHARD + 1)
     rows = documents.withColumn(
         "_source", F.when(F.col("source").isNull(), F.lit("~")).otherwise(F.concat(F.lit("="), F.col("source")))
-    ).withColumn("_shard", hash_bucket(shards, "doc_id", F.lit(seed)))
-    cells = rows.groupBy("_source", "_shard").agg(F.sum("size").alias("cell_size"))
+    ).withColumn("_deal", hash_bucket(shards, "doc_id", F.lit(seed)))
+    dealt = rows.groupBy("_source", "_deal").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    dealt = stage(dealt, f"{run_dir(documents.sparkSession, 'mix')}/dealt")
+    # a small source has few shards, so that each is long against a block
+    own = F.least(F.lit(shards), F.floor(F.sum("n") / DOCUMENTS_PER_SHARD) + 1)
+    spread = F.broadcast(dealt.groupBy("_source").agg(own.alias("_shards")))
+    shard = (F.col("_deal") % F.col("_shards")).cast("int")
+    cells = dealt.join(spread, "_source").groupBy("_source", shard.alias("_shard")).agg(F.sum("size").alias("cell_size"))
+    rows = rows.join(spread, "_source").withColumn("_shard", shard).drop("_deal", "_shards")
     sources = cells.groupBy(F.col("_source").alias("source_key")).agg(F.sum("cell_size").alias("source_size"))
     targets = source_targets(sources, share, weights).withColumn(
         "all_blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
@@ -105,7 +115,13 @@ def mix_sources(
     shared = apportion(
         cells.join(quotas, F.col("_source") == F.col("source_key")).drop("source_key"),
         ["_source"], "_shard", "cell_size", "source_blocks",
-    ).select("_source", "_shard", "cell_size", "source_size", "target", (F.col("blocks") * block_words).alias("quota"))
+    ).withColumn("_room", 2 * F.col("cell_size") - F.col("blocks") * block_words)
+    source = Window.partitionBy("_source")
+    earlier = source.orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.greatest("_room", F.lit(0))
+    passed_on = F.sum(F.greatest(-F.col("_room"), F.lit(0))).over(source) - F.coalesce(F.sum(free).over(earlier), F.lit(0))
+    quota = 2 * F.col("cell_size") - free + F.least(F.greatest(passed_on, F.lit(0)), free)
+    shared = shared.select("_source", "_shard", "cell_size", "source_size", "target", quota.alias("quota"))
     sequence = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     start = F.sum("size").over(sequence.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     part = lambda quota: F.least(F.greatest(quota - F.col("_start"), F.lit(0)), F.col("size"))
