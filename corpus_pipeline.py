@@ -26,11 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles are 80 per cent similar: the one with the smallest id.
 
-    Documents without an id cannot be told apart and stay.
+    Rows are told apart by a stored number, as ids may be missing or repeated.
     """
-    groups = jaccard_join.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    folder = run_dir(spark, "distinct")
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    groups = jaccard_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    members = stage(rows.select("_row", "doc_id").join(groups, "_row"), f"{folder}/members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("_group").agg(first.alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    others = members.join(kept, "_group").where("_row != _kept").select("_row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
