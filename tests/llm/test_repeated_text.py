@@ -71,5 +71,24 @@ def test_equal_windows_of_a_long_text_share_an_anchor(monkeypatch):
     assert all(len(found) == 1 for found in anchors.values())
 
 
+def test_passage_in_all_texts_is_not_compared_in_one_piece(spark, monkeypatch):
+    compare = repeated_text.repeated_windows
+
+    def in_small_pieces(slices, length):
+        assert sum(map(len, slices)) <= 20_000
+        return compare(slices, length)
+
+    monkeypatch.setattr(repeated_text, "BIN_BYTES", 5000)
+    monkeypatch.setattr(repeated_text, "repeated_windows", in_small_pieces)
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(150)
+    texts = [letters(rng.randint(40, 90)) + passage + letters(rng.randint(40, 90)) for _ in range(500)]
+    texts += [texts[0] + "x", "y" + texts[1]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.text_bytes), r.n_bytes, r.n_removed, r.n_spans) for r in without_repeats(df, 64).collect()}
+    assert [got[i] for i in range(len(texts))] == expected([t.encode() for t in texts], 64)
+
+
 def test_no_documents(no_documents):
     assert without_repeats(no_documents).count() == 0

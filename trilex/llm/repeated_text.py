@@ -11,6 +11,10 @@ anchor, the piece of half its length in it whose hash is smallest. Equal windows
 have equal anchors, so only windows whose anchor occurs again need comparing, and
 those of one anchor meet in one bin. Neighbouring windows mostly share an anchor and
 travel together as one slice of text; equal slices travel once.
+
+A passage that very many texts share has other text around it in each, so the anchors
+at its edges have a different slice for every text. Such an anchor is not given to one
+bin: its windows are counted by their hashes, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -119,6 +123,32 @@ def _slices_of(segments: list[tuple[int, int, bytes]], length: int) -> tuple[np.
     return text[owner], *(x.view(np.int64) for x in found), begin, end, base[owner] - joined.starts[owner], data
 
 
+def crowded_spans(slices: DataFrame, length: int, folder: str) -> DataFrame:
+    """(anchor, slice, from, to): what repeated strings cover in different slices (anchor, slice, bytes).
+
+    Windows of one slice all hold its anchor and so overlap: what they cover is one stretch.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in text_blocks(batch, "bytes", BLOCK):
+                joined = Joined(texts)
+                counts = joined.ends - joined.starts - length + 1
+                owner = np.repeat(np.arange(len(texts)), counts)
+                offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                begin = joined.starts[owner] + offset
+                names = SpanHash(joined.data).of(begin, begin + length).view(np.int64)
+                keys = [batch.column(c).to_numpy()[row + owner] for c in ("anchor", "slice")]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*keys, offset, names))], ["anchor", "slice", "from", "window"])
+
+    every = slices.mapInArrow(windows, "anchor long, slice long, `from` long, window long")
+    times = every.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n"))
+    again = stage(times.where("n > 1").select("anchor", "window"), f"{folder}/windows")
+    wanted = F.broadcast(again) if again.count() <= BROADCAST_ANCHORS else again
+    found = every.join(wanted, ["anchor", "window"], "left_semi").groupBy("anchor", "slice")
+    return found.agg(F.min("from").alias("from"), (F.max("from") + length).alias("to"))
+
+
 def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     """(text_key, spans): for each text with repeated strings, the stretches [from, to) they cover.
 
@@ -155,8 +185,10 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     different = found.groupBy("anchor", "slice").agg(F.count(F.lit(1)).alias("n"), F.any_value("bytes").alias("bytes"))
     different = stage(different, f"{folder}/different")
     # an anchor with one slice has nothing left to compare
-    several = different.groupBy("anchor").count().where("count > 1").select("anchor")
-    unlike = stage(different.join(several, "anchor", "left_semi").select("anchor", "slice", "bytes"), f"{folder}/unlike")
+    sizes = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("bytes")).alias("size"))
+    several = sizes.where("n > 1").select("anchor", (F.col("size") > BIN_BYTES).alias("crowded"))
+    unlike = stage(different.drop("n").join(several, "anchor").select("anchor", "slice", "bytes", "crowded"), f"{folder}/unlike")
+    crowded, unlike = unlike.where("crowded"), unlike.where("not crowded")
     size = unlike.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     bins = size // BIN_BYTES + 1
 
@@ -176,7 +208,7 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     twice = different.where("n > 1").select("anchor", "slice", F.lit(0).cast("long").alias("from"), F.octet_length("bytes").cast("long").alias("to"))
     binned = unlike.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
     compared = binned.groupBy("bin").applyInArrow(compare, "anchor long, slice long, `from` long, `to` long")
-    covered = stage(twice.union(compared), f"{folder}/covered")
+    covered = stage(twice.union(compared).union(crowded_spans(crowded, length, folder)), f"{folder}/covered")
     places = found.select("anchor", "slice", "text_key", "start").join(covered, ["anchor", "slice"])
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     return places.select("text_key", span.alias("span")).distinct().groupBy("text_key").agg(F.collect_list("span").alias("spans"))
