@@ -44,9 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Bytes of a character that a cut splits go with it.
     """
-    left = repeated_text.without_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.make_valid_utf8(F.col("text_bytes").cast("string"))))
-    return left.withColumn("text", F.coalesce(F.regexp_replace(text, "�", ""), "text")).select(docs.columns)
+    left = repeated_text.without_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("text_bytes").cast("string"))
+    return left.withColumn("text", F.coalesce(text, "text")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -225,11 +225,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(b, e) for b, e in out]
 
 
-def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """``documents`` with text_bytes (what is left of the text), n_bytes, n_removed and n_spans.
 
     Strings are judged on the input, so all places of a repeated string go; what
-    remains may start or end within a character. A null text counts as empty.
+    remains may start or end within a character, unless ``whole_characters`` asks
+    for the bytes of split ones to go too. A null text counts as empty.
     Repeated rows repeat each other's text.
     """
     folder = run_dir(documents.sparkSession, "repeats")
@@ -247,7 +248,10 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
             for text, found, whole in zip(texts, spans, copied):
                 size = len(text)
                 cuts = [(0, size)] if whole.as_py() else merged([(s["from"], s["to"]) for s in found.as_py() or []])
-                kept = b"".join(text[b:e] for b, e in zip([0, *(e for _, e in cuts)], [*(b for b, _ in cuts), size]))
+                pieces = [text[b:e] for b, e in zip([0, *(e for _, e in cuts)], [*(b for b, _ in cuts), size])]
+                if whole_characters and cuts:
+                    pieces = [p.decode(errors="ignore").encode() for p in pieces]
+                kept = b"".join(pieces)
                 left.append(kept)
                 counts.append((size, size - len(kept), len(cuts)))
             numbers = np.array(counts, np.int64).reshape(-1, 3).T
