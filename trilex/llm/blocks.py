@@ -62,39 +62,61 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class _Powers:
+    """Powers of a number modulo 2^64: two small tables, whose products give any power."""
+
+    STEP = 1 << 16
+
+    def __init__(self, base: int):
+        self.step = pow(base, self.STEP, 1 << 64)
+        self.low, self.high = self._row(base, self.STEP), self._row(self.step, 64)
+
+    @staticmethod
+    def _row(base: int, n: int) -> np.ndarray:
+        return np.cumprod(np.append(np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)), dtype=np.uint64)
+
+    def _high(self, n: int) -> np.ndarray:
+        steps = -(-n // self.STEP)
+        return self.high[:steps] if steps <= len(self.high) else self._row(self.step, steps)
+
+    def first(self, n: int) -> np.ndarray:
+        """The powers 0 to n - 1."""
+        return (self._high(n)[:, None] * self.low).ravel()[:n]
+
+    def at(self, exponents: np.ndarray, limit: int) -> np.ndarray:
+        """The powers at ``exponents``, all of them below ``limit``."""
+        return self._high(limit)[exponents >> 16] * self.low[exponents & (self.STEP - 1)]
+
+
 class SpanHash:
     """64-bit hashes of any spans of a byte array, the same on every machine.
 
     A polynomial over random byte values; sums from the left give a span's value
     by one subtraction, and the inverse power makes it independent of the place.
+    What a worker keeps between texts doesn't depend on their length.
     """
 
     BASE = 0x9E3779B97F4A7C15 & ~7 | 3  # 3 modulo 8: neighbouring powers differ in all but one bit
     BYTES = np.random.Generator(np.random.PCG64(2024)).integers(1, 1 << 63, 256, np.uint64)
-    _powers = _inverse = np.ones(1, np.uint64)
-
-    @classmethod
-    def _tables(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls._powers) < n:
-            size = 1 << (n - 1).bit_length()
-            table = lambda base: np.concatenate(
-                [np.ones(1, np.uint64), np.cumprod(np.full(size - 1, base, np.uint64), dtype=np.uint64)]
-            )
-            cls._powers, cls._inverse = table(cls.BASE), table(pow(cls.BASE, -1, 1 << 64))
-        return cls._powers, cls._inverse
+    POWERS, INVERSE = _Powers(BASE), _Powers(pow(BASE, -1, 1 << 64))
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = self._tables(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.BYTES[data] * powers[: len(data)], out=self.sums[1:])
+        step = 16 * _Powers.STEP
+        for start in range(0, len(data), step):
+            piece = self.BYTES[data[start : start + step]]
+            piece *= self.POWERS.first(len(piece))
+            piece *= np.uint64(pow(self.BASE, start, 1 << 64))
+            piece[:1] += self.sums[start : start + 1]
+            np.cumsum(piece, out=self.sums[start + 1 : start + 1 + len(piece)])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        return _mixed((self.sums[ends] - self.sums[starts]) * self.INVERSE.at(starts, len(self.sums)))
 
     def windows(self, size: int) -> np.ndarray:
         """The hash of every span of ``size`` bytes, from the left."""
         sums = self.sums
-        return _mixed((sums[size:] - sums[:-size]) * self.inverse[: len(sums) - size])
+        return _mixed((sums[size:] - sums[:-size]) * self.INVERSE.first(max(0, len(sums) - size)))
 
 
 def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
