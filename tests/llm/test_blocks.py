@@ -8,7 +8,7 @@ from trilex.llm.blocks import SpanHash
 def test_a_span_has_the_same_hash_at_any_place():
     rng = np.random.default_rng(5)
     span = rng.integers(0, 256, 300).astype(np.uint8)
-    places = [0, 1, 65_400, 1_048_500, 1_200_000, 2_999_700]
+    places = [0, 301, 65_400, 1_048_500, 1_200_000, 2_999_700]
     data = rng.integers(0, 256, 3_000_000).astype(np.uint8)
     for place in places:
         data[place : place + 300] = span
