@@ -32,7 +32,7 @@ def test_sequencefile_round_trip(spark, out_dir):
 
 
 def test_gram_table_survives_odd_words(spark, out_dir):
-    rows = [('"', "a", "b", 3), ("", "x", "y", 4), ("a b".split()[0], "é", "😀", 2**40)]
+    rows = [('"', "a", "b", 3), ("", "x", "y", 4), ("a b".split()[0], "é", "😀", 2**40), ("a\rb", "c\r", "\rd", 5)]
     df = spark.createDataFrame(rows, TRI_SCHEMA)
     path = os.path.join(out_dir, "tri")
     sinks.write_gram_table(df, path, "n3")
@@ -41,13 +41,14 @@ def test_gram_table_survives_odd_words(spark, out_dir):
 
 
 def test_scores_keep_every_bit(spark, out_dir):
-    rows = [("a", "b", "c", 1.2e-4), ("a", "b", "d", 0.1 + 0.2), ("q", "r", "s", float("nan"))]
+    rows = [("a", "b", "c", 1.2e-4), ("a", "b", "d", 0.1 + 0.2), ("q", "r", "s", float("nan")), ("\r", "c\rd", "e", 2.5)]
     df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, score double")
     path = os.path.join(out_dir, "scores")
     sinks.write_gram_table(df, path, "score")
     back = {(r.w1, r.w2, r.w3): r.score for r in saved.read_scores(spark, path).collect()}
     assert back[("a", "b", "c")] == 1.2e-4
     assert back[("a", "b", "d")] == 0.1 + 0.2
+    assert back[("\r", "c\rd", "e")] == 2.5 and len(back) == 4
     assert back[("q", "r", "s")] != back[("q", "r", "s")]
 
 
@@ -110,6 +111,25 @@ def test_written_model_is_in_global_order_and_replaced(spark, out_dir):
     assert [r.position for r in positioned] == list(range(1, len(lines) + 1))
 
 
+def test_places_are_those_of_the_files(spark, out_dir):
+    """Files whose lines are in no order, read in many splits."""
+    path = os.path.join(out_dir, "unsorted")
+    lines = [f"{i * 7919 % 1000} x\ry" for i in range(1000)]
+    spark.createDataFrame([(x,) for x in lines], "value string").repartition(3).write.text(path)
+    written = []
+    for f in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(f, encoding="utf-8", newline="\n") as fh:
+            written += [line.rstrip("\n") for line in fh]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        placed = sinks.lines_with_positions(spark, path).orderBy("position").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line for r in placed] == written
+    assert [r.position for r in placed] == list(range(1, 1001))
+
+
 def test_lines_are_read_back_unchanged(spark, out_dir):
     path = os.path.join(out_dir, "plain")
     lines = ["a b\tc", " lead", "trail ", "", "\ttab"]

@@ -4,7 +4,7 @@ A pair total is computed once per pair by a partial-then-final sum and joined
 back on the pair, rather than as a window over the pair: a window would send
 every trigram of a hot context to one task, while the join with stored totals
 lets adaptive execution split a skewed partition of the trigram side and replicate the
-matching pair row. The word totals c1 and n1 and the trailing-pair total n2
+matching pair row. Word totals are stored for the same reason: a common word is in many pairs. The word totals c1 and n1 and the trailing-pair total n2
 depend only on (w2, w3), so they are attached to the (smaller) pair table
 first and the trigram table is joined once on (w2, w3).
 
@@ -32,7 +32,7 @@ def _missing(word_col: str) -> Column:
 def _stored(totals: DataFrame) -> DataFrame:
     """Totals written to a table first. Adaptive execution splits a hot key's rows only if
     both sides of the join are plain shuffles; an aggregate would keep them in one task."""
-    return stage(totals, f"{run_dir(totals.sparkSession, 'totals')}/pairs")
+    return stage(totals, f"{run_dir(totals.sparkSession, 'totals')}/counts")
 
 
 def with_prefix_count(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +77,7 @@ def lower_order_pairs(trigrams: DataFrame, unigrams: DataFrame, by: Sequence[str
 
 def trigram_statistics(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every trigram with n3, c2, n2, c1, n1 and c0, all derived from the trigrams."""
-    unigrams = counts.unigram_counts(trigrams, by)
+    unigrams = _stored(counts.unigram_counts(trigrams, by))
     total = counts.total_word_count(trigrams, by)
     pairs = lower_order_pairs(trigrams, unigrams, by)
     stats = with_prefix_count(trigrams, by).join(pairs, [*by, "w2", "w3"])

@@ -295,7 +295,7 @@ def write_gram_table(spark: SparkSession, data_dir: str) -> DataFrame:
     trigrams = model.saved_trigram_counts(_saved_trigram_lines(spark, data_dir))
     path = f"{run_dir(spark, 'gram_table')}/trigrams"
     sinks.write_gram_table(trigrams, path, "n3")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return saved.text_lines(spark, path)
 
 
 def incremental_count_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,19 +370,11 @@ def rebuild_model_from_saved_counts(spark: SparkSession, data_dir: str) -> DataF
 
 
 def write_ranked_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the saved-count model and return its written lines with positions.
-
-    The lines are read back from the written folder. Their place in the part
-    files joined in name order is the published order (context in word order,
-    then best first), so it is recovered by numbering the read-back lines in
-    that order, in parallel; reading each file whole to count its lines would
-    put a whole part file in one task.
-    """
+    """Publish the saved-count model and return its written lines with their place in the part files."""
     out = run_dir(spark, "ranked_model")
     model.rebuild_model(_saved_trigram_lines(spark, data_dir), out)
-    written = saved.read_scores(spark, f"{out}/model")
-    numbered = ranking.with_position(written, continuation_keys())
-    return numbered.select("position", *WORDS, "score")
+    written = sinks.lines_with_positions(spark, f"{out}/model")
+    return saved.parse_score_lines(written, keep=("position",))
 
 
 def collapse_ties(spark: SparkSession, data_dir: str) -> DataFrame:

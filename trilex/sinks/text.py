@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trilex.config import run_dir
 from trilex.functions.order import RESERVED_WORD, continuation_keys, sort_by_keys, with_sort_keys
+from trilex.plans.staging import stage
+from trilex.sources.saved import text_lines
 
 
 def gram_line(words: list[str], value: str) -> Column:
@@ -71,33 +74,29 @@ def lines_with_positions(spark, path: str) -> DataFrame:
     """Lines of a text folder with their 1-based place in the part files joined
     in file-name order: (position, part_file, line).
 
-    Each part file is read whole (one row per file, so a file must fit in a
-    task, which holds for files written one per partition), its lines are
-    numbered, and each file's offset is the line count of the files before it
-    (one row per file, broadcast).
+    Files are read in splits, and a task sees the lines of a split in their
+    order. So lines are numbered within their split, and shifted by the lines
+    of the splits before it (one row per split, broadcast).
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part_file"),
-        F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines"),
-        (F.col("value") == "").alias("empty"),
+    lines = text_lines(spark, path).select(
+        F.col("_metadata.file_name").alias("part_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+        "line",
     )
-    numbered = files.where(~F.col("empty")).select("part_file", F.posexplode("lines").alias("idx", "line"))
-    per_file = numbered.groupBy("part_file").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_file.select(
-        "part_file",
-        (F.sum("n").over(Window.orderBy("part_file").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
+    lines = stage(lines, f"{run_dir(spark, 'positions')}/lines")
+    earlier = Window.orderBy("part_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("part_file", "_start")
+        .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select("part_file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    return numbered.join(F.broadcast(offsets), "part_file").select(
-        (F.coalesce(F.col("offset"), F.lit(0)) + F.col("idx") + 1).cast("long").alias("position"),
-        "part_file",
-        "line",
+    return lines.join(F.broadcast(splits), ["part_file", "_start"]).select(
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("position"), "part_file", "line"
     )
 
 
 def read_text_lines(spark, path: str) -> DataFrame:
     """Lines of a text folder with the name of the file each came from."""
-    df = spark.read.text(path)
-    return df.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part_file"),
-        F.col("value").alias("line"),
-    )
+    part_file = F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part_file")
+    return text_lines(spark, path).select(part_file, "line")

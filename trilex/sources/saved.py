@@ -20,6 +20,12 @@ from trilex.functions import parse
 from trilex.functions.order import RESERVED_WORD
 
 UNIGRAM_FILE_PREFIX = "unigrams"
+LINE_END = "\n"  # the only one the writers use: words may hold a carriage return
+
+
+def text_lines(spark: SparkSession, *paths: str, **options: str) -> DataFrame:
+    """The lines of text folders as written, in a column ``line``."""
+    return spark.read.options(**options).text(list(paths), lineSep=LINE_END).withColumnRenamed("value", "line")
 
 
 def _three_words(words: Column) -> list[Column]:
@@ -44,7 +50,7 @@ def positive_trigram_counts(lines: DataFrame) -> DataFrame:
 
 def read_trigram_counts(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved trigram count folder of text part files."""
-    return parse_trigram_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    return parse_trigram_lines(text_lines(spark, path))
 
 
 def unigram_part_lines(lines: DataFrame, prefix: str = UNIGRAM_FILE_PREFIX) -> DataFrame:
@@ -71,9 +77,7 @@ def unigram_total_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unigram_text(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "false")
-    reader = reader.option("pathGlobFilter", glob or f"{UNIGRAM_FILE_PREFIX}*")
-    return reader.text(path).withColumnRenamed("value", "line")
+    return text_lines(spark, path, pathGlobFilter=glob or f"{UNIGRAM_FILE_PREFIX}*")
 
 
 def read_unigram_counts(spark: SparkSession, path: str, glob: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -96,4 +100,4 @@ def parse_score_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def read_scores(spark: SparkSession, *paths: str) -> DataFrame:
     """Load one or several score folders in one scan."""
-    return parse_score_lines(spark.read.text(list(paths)).withColumnRenamed("value", "line"))
+    return parse_score_lines(text_lines(spark, *paths))
