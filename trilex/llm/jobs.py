@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
-from trilex.llm import jaccard_join, mixing, ngram_lm, packing, quality_rules, repeated_text, sharding, topk, toxicity, url_rules
+from trilex.llm import importance, jaccard_join, mixing, ngram_lm, packing, quality_rules, repeated_text, sharding, topk, toxicity, url_rules, whitening
 from trilex.llm.columns import word_count
 from trilex.llm.url_rules import UrlRule
 from trilex.plans.staging import stage
@@ -75,6 +75,30 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_inner_products(vectors, vectors.where("id % 20 = 0"))
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened principal components of every vector, one row each."""
+    offset = 1_000_000
+    vectors = whitening.whole_vectors(read_table(spark, data_dir, "embeddings"), offset=offset)
+    fitted = whitening.fit(vectors, fill=offset)
+    whitened = stage(whitening.whiten(vectors, fitted), f"{run_dir(spark, 'whitening')}/vectors")
+    error = whitening.identity_error(whitened, len(fitted.variances))
+    shares = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances]).cast("array<double>")
+    return whitened.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words spread like those of the benchmark texts."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    target = importance.bucket_counts(read_table(spark, data_dir, "benchmark"))
+    gains = importance.bucket_gains(importance.bucket_counts(documents), target)
+    weighted = stage(importance.weigh(documents, gains), f"{run_dir(spark, 'importance')}/weights")
+    return importance.resample(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SubwordSoftmax:
     """The classifier, trained on labelled documents outside the held-out third.
 
