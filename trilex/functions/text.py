@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A token is a maximal run of characters other than space, TAB, CR and LF.
 TOKEN_SEPARATORS = "[ \t\r\n]+"
@@ -51,3 +55,15 @@ def last_two_words(words: Column) -> tuple[Column, Column]:
     n = F.size(words)
     has = F.coalesce(n, F.lit(0)) >= 2
     return F.when(has, F.get(words, n - 2)), F.when(has, F.get(words, n - 1))
+
+
+def last_words(words: Column) -> tuple[Column, Column]:
+    """The last two words of typed text, each null where the text has no such word."""
+    n = F.when(words != F.array(F.lit("")), F.size(words))  # splitting an empty text gives one empty word
+    return F.when(n >= 2, F.get(words, n - 2)), F.when(n >= 1, F.get(words, n - 1))
+
+
+@F.pandas_udf(StringType())
+def normal_form(words: pd.Series) -> pd.Series:
+    """Words in lower case (in no particular language), then in Unicode form NFC."""
+    return words.map(lambda word: unicodedata.normalize("NFC", word.lower()), na_action="ignore")

@@ -522,6 +522,11 @@ def hourly_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_continuation_chains(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """From each requested context, up to ``steps`` best next words in a chain."""
+    return greedy_continuation_chains_with_scores(spark, data_dir, steps).drop("score")
+
+
+def greedy_continuation_chains_with_scores(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
+    """The same chains with the score of each word, to tell strong chains from weak ones."""
     best = _saved_top(spark, data_dir, "chains", 1)
     seeds = (
         _contexts(spark, data_dir)
@@ -530,3 +535,17 @@ def greedy_continuation_chains(spark: SparkSession, data_dir: str, steps: int =
         .distinct()
     )
     return prediction.greedy_chains(seeds, best, steps)
+
+
+def predict_with_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A word for every request: the model's best, or the best by its bigrams and words where the context is new."""
+    trigrams = _saved_trigrams(spark, data_dir, "backoff")
+    best = ranking.best_continuations(scoring.score_trigrams(trigrams))
+    contexts = prediction.request_contexts(read_table(spark, data_dir, "prediction_requests"), single_words=True)
+    return prediction.predict_with_backoff(contexts, best, trigrams)
+
+
+def unanswered_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed contexts that the saved-count model can't answer, to decide what the corpus needs."""
+    known = _saved_trigrams(spark, data_dir, "unanswered").select("w1", "w2").distinct()
+    return prediction.unanswered_contexts(_contexts(spark, data_dir), known)
