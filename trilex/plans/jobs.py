@@ -2,9 +2,9 @@
 
 Each function takes a session and a data folder holding the tables listed in
 :mod:`trilex.sources.tables` and returns a DataFrame. Jobs that must write
-(count tables, quarantine, published models) write to a fresh run folder under
-the session's checkpoint directory (:func:`trilex.config.run_dir`) and return
-what they wrote, read back.
+(count tables, quarantine, published models) write to the folder ``out``, replacing
+what an earlier run published there, or to a fresh run folder under the session's
+checkpoint directory (:func:`trilex.config.run_dir`), and return what they wrote, read back.
 
 "The model" of a saved trigram table means: positive counts summed per
 trigram, every statistic derived from those counts, scored and ranked.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trilex.config import run_dir
 from trilex.functions.order import continuation_keys, with_sort_keys, word_sort_key, words_keys
 from trilex.operators import checks, counts, prediction, ranking, records, scoring, sketches, statistics
-from trilex.plans import model
+from trilex.plans import model, retraining
 from trilex.plans.staging import stage
 from trilex.sinks import text as sinks
 from trilex.sources import corpus, saved
@@ -290,27 +290,27 @@ def with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.with_total(trigrams, saved.unigram_total_from_lines(_unigram_lines(spark, data_dir)))
 
 
-def write_gram_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_gram_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the summed saved counts as text and return the lines read back."""
     trigrams = model.saved_trigram_counts(_saved_trigram_lines(spark, data_dir))
-    path = f"{run_dir(spark, 'gram_table')}/trigrams"
+    path = f"{out or run_dir(spark, 'gram_table')}/trigrams"
     sinks.write_gram_table(trigrams, path, "n3")
     return saved.text_lines(spark, path)
 
 
-def incremental_count_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the corpus as one batch into the saved count table.
-
-    The saved table becomes version 0 of a count table in a run folder; the
-    corpus batch is applied once (applying it again is a no-op).
-    """
-    table = f"{run_dir(spark, 'count_table')}/trigram_counts"
+def _updated_counts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The saved counts, then the corpus as one more batch, in the versioned count table ``table``."""
     base = model.saved_trigram_counts(_saved_trigram_lines(spark, data_dir))
     model.apply_count_batch(spark, table, base, "saved_trigrams")
     batch = model.corpus_trigrams(_corpus(spark, data_dir))
     return model.apply_count_batch(spark, table, batch, "ngram_lines")
 
 
+def incremental_count_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Upsert the corpus as one batch into the saved count table; called again on the same folder, it adds nothing."""
+    return _updated_counts(spark, data_dir, f"{out or run_dir(spark, 'count_table')}/trigram_counts")
+
+
 # ---------------------------------------------------------------- partial scores
 
 
@@ -348,30 +348,30 @@ def partial_scores_consistency_check(spark: SparkSession, data_dir: str) -> Data
     return checks.partial_scores_check(_typed_partial_scores(spark, data_dir))
 
 
-def sort_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_scores_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rank the trigram-term score table and publish it in global order."""
     lines = read_table(spark, data_dir, "partial_scores").where(F.col("score_dir") == "trigram_term")
     scores = saved.parse_score_lines(lines)
-    return model.rank_and_publish(scores, f"{run_dir(spark, 'sort_scores')}/model")
+    return model.rank_and_publish(scores, f"{out or run_dir(spark, 'sort_scores')}/model")
 
 
 # ---------------------------------------------------------------- models
 
 
-def build_next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_next_word_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Corpus to published model: quarantine, staged counts, scores, ranks."""
-    ranked, _ = model.build_model(_corpus(spark, data_dir), run_dir(spark, "model"))
+    ranked, _ = model.build_model(_corpus(spark, data_dir), out or run_dir(spark, "model"))
     return ranked
 
 
-def rebuild_model_from_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_model_from_saved_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The published model rebuilt from the saved trigram count table."""
-    return model.rebuild_model(_saved_trigram_lines(spark, data_dir), run_dir(spark, "rebuild"))
+    return model.rebuild_model(_saved_trigram_lines(spark, data_dir), out or run_dir(spark, "rebuild"))
 
 
-def write_ranked_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ranked_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the saved-count model and return its written lines with their place in the part files."""
-    out = run_dir(spark, "ranked_model")
+    out = out or run_dir(spark, "ranked_model")
     model.rebuild_model(_saved_trigram_lines(spark, data_dir), out)
     written = sinks.lines_with_positions(spark, f"{out}/model")
     return saved.parse_score_lines(written, keep=("position",))
@@ -549,3 +549,38 @@ def unanswered_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed contexts that the saved-count model can't answer, to decide what the corpus needs."""
     known = _saved_trigrams(spark, data_dir, "unanswered").select("w1", "w2").distinct()
     return prediction.unanswered_contexts(_contexts(spark, data_dir), known)
+
+
+# ---------------------------------------------------------------- versions of a model
+
+
+def retrain_with_typed_words(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Add the words that users typed next to the saved counts, once per request, and publish the new model."""
+    out = out or run_dir(spark, "retrain")
+    table = f"{out}/trigram_counts"
+    model.apply_count_batch(spark, table, model.saved_trigram_counts(_saved_trigram_lines(spark, data_dir)), "saved_trigrams")
+    trigrams = retraining.learn_typed_words(spark, table, read_table(spark, data_dir, "prediction_requests"))
+    return retraining.publish_counts(trigrams, f"{out}/model")
+
+
+def _versions_top3(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    """The three best continuations per context before and after the corpus is added to the saved counts."""
+    out = run_dir(spark, name)
+    _updated_counts(spark, data_dir, f"{out}/counts")
+    versions = [retraining.counts_after(spark, f"{out}/counts", batch) for batch in ("saved_trigrams", "ngram_lines")]
+    return [stage(ranking.top_continuations(scoring.score_trigrams(v), 3), f"{out}/top{i}") for i, v in enumerate(versions)]
+
+
+def model_hit_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly hit rates of the saved-count model (version 1) and of one that also knows the corpus (version 2)."""
+    requests = [read_table(spark, data_dir, name) for name in ("prediction_requests", "later_requests")]
+    rates = []
+    for version, top in enumerate(_versions_top3(spark, data_dir, "drift"), 1):
+        first, second = [prediction.labeled_hits(prediction.request_contexts(r), top) for r in requests]
+        rates.append(retraining.monthly_hit_rate(first.unionByName(second)).select(F.lit(version).alias("model_version"), "*"))
+    return rates[0].unionByName(rates[1])
+
+
+def changed_suggestion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contexts whose three suggestions change when the corpus is added, so that devices fetch only those."""
+    return retraining.changed_lists(*_versions_top3(spark, data_dir, "changed_lists"))

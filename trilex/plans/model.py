@@ -131,8 +131,8 @@ def apply_count_batch(spark: SparkSession, table_dir: str, batch: DataFrame, bat
     A batch already committed is not added again, so a rerun after a failure
     (or by mistake) leaves the counts unchanged. Returns the current table.
     """
-    fs, path_cls = _fs(spark, table_dir)
-    commits = _commits(fs, path_cls, table_dir)
+    fs, path_cls = file_system(spark, table_dir)
+    commits = committed_batches(spark, table_dir)
     current = max(commits.values(), default=-1)
     if batch_id in commits:
         return spark.read.parquet(f"{table_dir}/v{current:05d}")
@@ -148,15 +148,17 @@ def apply_count_batch(spark: SparkSession, table_dir: str, batch: DataFrame, bat
     return spark.read.parquet(target)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and Hadoop's class of paths."""
     jvm = spark.sparkContext._jvm
     path_cls = jvm.org.apache.hadoop.fs.Path
     fs = path_cls(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, path_cls
 
 
-def _commits(fs, path_cls, table_dir: str) -> dict[str, int]:
-    """batch id -> committed version of a count table."""
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """The batches that a count table holds, each with the version that it made."""
+    fs, path_cls = file_system(spark, table_dir)
     root = path_cls(f"{table_dir}/_commits")
     if not fs.exists(root):
         return {}

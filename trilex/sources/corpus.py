@@ -8,40 +8,39 @@ SequenceFile or as a columnar table of ``(record_no, line)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-
-LINES_SCHEMA = T.StructType(
-    [T.StructField("record_no", T.LongType()), T.StructField("line", T.StringType())]
-)
+LINES_SCHEMA = "record_no long, line string"
 
 
 def read_ngram_sequencefile(spark: SparkSession, path: str, keep_key: bool = False) -> DataFrame:
     """Scan a SequenceFile of (LongWritable, Text) corpus records.
 
-    Only the text line is kept unless ``keep_key``. There is no DataFrame source
-    for SequenceFiles, so this goes through ``sc.sequenceFile``; convert a large
-    corpus to Parquet once and read that with :func:`read_ngram_table`.
+    Only the text line is kept unless ``keep_key``. Hadoop's own reader hands keys and
+    values over as text objects, which Spark encodes as rows, all within the JVM.
     """
-    rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
-    )
-    df = spark.createDataFrame(rdd, LINES_SCHEMA)
-    return df if keep_key else df.select("line")
+    context, jvm = spark.sparkContext._jsc, spark._jvm
+    load = jvm.java.lang.Thread.currentThread().getContextClassLoader().loadClass
+    text = load("org.apache.hadoop.io.Text")
+    reader = load("org.apache.hadoop.mapreduce.lib.input.SequenceFileAsTextInputFormat")
+    pairs = context.newAPIHadoopFile(path, reader, text, text, context.hadoopConfiguration())
+    encoders = jvm.org.apache.spark.sql.Encoders
+    encoder = encoders.tuple(encoders.bean(text), encoders.bean(text))
+    rows = DataFrame(spark._jsparkSession.createDataset(pairs.rdd(), encoder).toDF(), spark)
+    # a text object's buffer may be longer than its text
+    value = lambda name: F.substring(F.col(f"{name}.bytes"), F.lit(1), F.col(f"{name}.length")).cast("string")
+    line = value("_2").alias("line")
+    return rows.select(value("_1").cast("long").alias("record_no"), line) if keep_key else rows.select(line)
 
 
 def read_ngram_table(spark: SparkSession, path: str) -> DataFrame:
-    """The corpus stored as a Parquet table of (record_no, line), spread over
-    all cores when stored in fewer pieces than that (parsing dominates)."""
+    """The corpus stored as a Parquet table of (record_no, line)."""
     return spark.read.parquet(path).select("record_no", "line")
 
 
 def convert_sequencefile(spark: SparkSession, path: str, out_path: str) -> DataFrame:
-    """Convert a SequenceFile corpus to a Parquet table of (record_no, line) once.
-
-    The SequenceFile reader passes every record through Python; the Parquet
-    copy is read column-wise by every later job. Returns the new table.
-    """
+    """Convert a SequenceFile corpus to a Parquet table of (record_no, line), which later
+    jobs read column by column. Returns the new table."""
     read_ngram_sequencefile(spark, path, keep_key=True).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
