@@ -56,3 +56,15 @@ def with_rank(
         .withColumn(name, (F.col("_before") + F.col("_within") - 1).cast("long"))
         .drop("_piece", "_within", "_before")
     )
+
+
+def free_names(rows: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores added as it takes not to be a column of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    longest = max(map(len, taken), default=0)
+    return [next(n for k in range(longest + 2) if (n := name + "_" * k).lower() not in taken) for name in names]
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``rows`` for a join, to be broadcast if there are at most ``limit``. They are counted; pass a cheap table."""
+    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
-from trilex.llm.columns import SPACE, hash_bucket, let, word_count
+from trilex.llm.columns import SPACE, broadcast_if_small, hash_bucket, let, word_count
 from trilex.plans.staging import stage
 
 WEIGHTS = (5, 2, 1)
 DOCUMENTS_PER_SHARD = 400
 MAX_SHARDS = 4096
+ADDED = ("source_size", "target", "taken")
 
 
 def source_targets(
@@ -89,21 +90,21 @@ def mix_sources(
 ) -> DataFrame:
     """Add source_size, target (of the source) and taken (words the mix takes) to documents.
 
-    ``documents`` has doc_id, source and size (words); other columns are kept,
-    and it is read twice. ``taken`` is at most twice ``size``; between whole
+    ``documents`` has doc_id, source and size (words); other columns are kept
+    unless they have the names of the added ones, and it is read twice. ``taken`` is at most twice ``size``; between whole
     copies the part taken is the document's beginning. Null sources count as one
     source, last in order. The same rows give the same mix, however they are
     stored; rows that agree in doc_id, source and size are interchangeable.
     """
     shards = min(MAX_SHARDS, n_documents // DOCUMENTS_PER_SHARD + 1)
-    rows = documents.withColumn(
+    rows = documents.drop(*ADDED).withColumn(
         "_source", F.when(F.col("source").isNull(), F.lit("~")).otherwise(F.concat(F.lit("="), F.col("source")))
     ).withColumn("_deal", hash_bucket(shards, "doc_id", F.lit(seed)))
     dealt = rows.groupBy("_source", "_deal").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     dealt = stage(dealt, f"{run_dir(documents.sparkSession, 'mix')}/dealt")
     # a small source has few shards, so that each is long against a block
     own = F.least(F.lit(shards), F.floor(F.sum("n") / DOCUMENTS_PER_SHARD) + 1)
-    spread = F.broadcast(dealt.groupBy("_source").agg(own.alias("_shards")))
+    spread = broadcast_if_small(dealt.groupBy("_source").agg(own.alias("_shards")))
     shard = (F.col("_deal") % F.col("_shards")).cast("int")
     cells = dealt.join(spread, "_source").groupBy("_source", shard.alias("_shard")).agg(F.sum("size").alias("cell_size"))
     rows = rows.join(spread, "_source").withColumn("_shard", shard).drop("_deal", "_shards")
@@ -142,13 +143,16 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(documents: DataFrame, n_documents: int, **settings) -> DataFrame:
     """The mix itself: a row of ``documents`` for every whole copy taken, and one
-    with the words of a part. Documents without words are kept once."""
-    sized = documents.withColumn("size", word_count(F.col("text")))
+    with the words of a part. Documents without words are kept once. All columns stay."""
+    # the caller's columns travel as one, so that their names don't matter
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("_own"))
     mixed = mix_sources(sized, n_documents, **settings)
+    text = F.col("_own.text")
     whole = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.floor(F.try_divide("taken", "size")))
     rest = F.when(F.col("size") > 0, F.col("taken") % F.expr("nullif(size, 0)")).otherwise(0)
     texts = F.concat(
-        F.array_repeat(F.col("text"), whole.cast("int")),
-        F.when(rest > 0, F.array(first_words(F.col("text"), rest))).otherwise(F.array().cast("array<string>")),
+        F.array_repeat(text, whole.cast("int")),
+        F.when(rest > 0, F.array(first_words(text, rest))).otherwise(F.array().cast("array<string>")),
     )
-    return mixed.withColumn("_text", F.explode(texts)).withColumn("text", F.col("_text")).select(*documents.columns)
+    own = [F.col("_text").alias(c) if c == "text" else F.col("_own")[c].alias(c) for c in documents.columns]
+    return mixed.withColumn("_text", F.explode(texts)).select(*own)

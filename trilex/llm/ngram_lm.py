@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, text_blocks
+from trilex.llm.columns import free_names
 from trilex.plans.staging import stage
 
 END, START = 1, 2  # stand for the end of a text and for what precedes its first word
 BLOCK = 3 << 20
 BUCKET_TOKENS = 500_000
 ROUNDS = 12
-MAX_BUCKET = 40
+MAX_BUCKET = 65  # one for each number of bits that a count may have
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -191,7 +192,8 @@ def score_texts(documents: DataFrame, part: Column) -> DataFrame:
 
     ``part`` says what a document is for: 2 to count, 1 to learn weights on and, in
     the end, to count too, 0 only to be scored. A null text is empty and has the end
-    token alone. Scores depend on the text only, and repeated rows count each.
+    token alone. Scores depend on the text only, and repeated rows count each. Own
+    columns with the added names are replaced, all others stay.
     """
     folder = run_dir(documents.sparkSession, "language-model")
     key = F.xxhash64(F.coalesce("text", F.lit("")))
@@ -241,6 +243,7 @@ def score_texts(documents: DataFrame, part: Column) -> DataFrame:
     )
     added = ["n_tokens", "n_known", "base_score", "score"]
     scores = stage(scored.groupBy("text_key").agg(*(F.any_value(c).alias(c) for c in added)), f"{folder}/scores")
-    scores = scores.select(F.col("text_key").alias("_key"), "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     plain = documents.drop(*added, "train_tokens")
-    return plain.join(scores, key == F.col("_key")).drop("_key")
+    (text_key,) = free_names(plain, "text_key")
+    scores = scores.select(F.col("text_key").alias(text_key), "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return plain.join(scores, key == F.col(text_key)).drop(text_key)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, text_blocks
+from trilex.llm.columns import free_names
 from trilex.plans.staging import stage
 
 BLOCK = SEGMENT = 1 << 18
@@ -231,19 +232,27 @@ def without_repeats(documents: DataFrame, length: int = 200, whole_characters: b
     Strings are judged on the input, so all places of a repeated string go; what
     remains may start or end within a character, unless ``whole_characters`` asks
     for the bytes of split ones to go too. A null text counts as empty.
-    Repeated rows repeat each other's text.
+    Repeated rows repeat each other's text. Own columns with the added names are
+    replaced, all others stay.
     """
     folder = run_dir(documents.sparkSession, "repeats")
     copies = documents.where(F.octet_length("text") >= length).groupBy(F.xxhash64("text").alias("text_key")).count()
     copied = copies.where("count > 1").select("text_key", F.lit(True).alias("copied"))
     spans = stage(repeated_spans(documents, length, folder), f"{folder}/spans")
+    plain = documents.drop(*ADDED)
+    kept_columns = plain.columns
+    key, own_spans, own_copied = free_names(plain, "text_key", "spans", "copied")
     # texts that occur twice go as a whole and need no stretches, however many copies there are
-    marks = stage(spans.join(copied, "text_key", "full_outer").select("text_key", F.when(F.col("copied").isNull(), F.col("spans")).alias("_spans"), F.coalesce("copied", F.lit(False)).alias("_copied")), f"{folder}/marks")
+    marks = spans.join(copied, "text_key", "full_outer").select(
+        F.col("text_key").alias(key), F.when(F.col("copied").isNull(), F.col("spans")).alias(own_spans),
+        F.coalesce("copied", F.lit(False)).alias(own_copied),
+    )
+    marks = stage(marks, f"{folder}/marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, counts = [], []
-            spans, copied = batch.column("_spans"), batch.column("_copied")
+            spans, copied = batch.column(own_spans), batch.column(own_copied)
             texts = (t for _, some in text_blocks(batch, "text") for t in some)
             for text, found, whole in zip(texts, spans, copied):
                 size = len(text)
@@ -258,8 +267,5 @@ def without_repeats(documents: DataFrame, length: int = 200, whole_characters: b
             columns = [batch.column(c) for c in kept_columns]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(left, pa.binary()), *map(pa.array, numbers)], [*kept_columns, *ADDED])
 
-    plain = documents.drop(*ADDED)
-    kept_columns = plain.columns
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema), "text_bytes binary, n_bytes long, n_removed long, n_spans long"])
-    marks = marks.withColumnRenamed("text_key", "_key")
-    return plain.join(marks, F.xxhash64("text") == F.col("_key"), "left").drop("_key").mapInArrow(remove, schema)
+    return plain.join(marks, F.xxhash64("text") == F.col(key), "left").drop(key).mapInArrow(remove, schema)
