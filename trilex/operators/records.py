@@ -87,6 +87,15 @@ def corpus_records(lines: DataFrame) -> DataFrame:
     return usable_records(lines).select("w1", "w2", "w3", "n")
 
 
+def dated_records(lines: DataFrame) -> DataFrame:
+    """Usable records once per record key, if their year has one to four digits: record_no, w1, w2, w3, n, year."""
+    year = F.get(parse.tab_fields("line"), 1)
+    years = lines.select("record_no", "line", F.when(year.rlike(r"\A[0-9]{1,4}\z"), year.cast("int")).alias("calendar_year"))
+    usable, _ = split_malformed(years)
+    dated = usable.where(F.col("calendar_year").isNotNull())
+    return dedupe_records(dated.select("record_no", "w1", "w2", "w3", "n", F.col("calendar_year").alias("year")))
+
+
 def decade(year: str = "year"):
     """Year rounded down to a multiple of ten, as an int; null for a null year."""
     return (F.floor(F.col(year) / 10) * 10).cast("int")

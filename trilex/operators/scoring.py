@@ -58,8 +58,12 @@ def merge_partial_scores(*scores: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def scored_statistics(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All statistics plus weights and the score of every trigram."""
-    df = with_weights(statistics.trigram_statistics(trigrams, by))
-    return df.withColumn("score", weights.trigram_term() + weights.lower_order_term())
+    return score_statistics(statistics.trigram_statistics(trigrams, by))
+
+
+def score_statistics(df: DataFrame) -> DataFrame:
+    """Add the weights and the score to rows with n3, c2, n2, c1, n1 and c0."""
+    return with_weights(df).withColumn("score", weights.trigram_term() + weights.lower_order_term())
 
 
 def score_trigrams(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.functions.order import continuation_keys, with_sort_keys, word_sort_key, words_keys
-from trilex.operators import checks, counts, prediction, ranking, records, scoring, sketches, statistics
+from trilex.operators import checks, counts, prediction, ranking, records, scoring, sketches, statistics, usage
 from trilex.plans import model, retraining
 from trilex.plans.staging import stage
 from trilex.sinks import text as sinks
@@ -26,6 +26,7 @@ from trilex.sources.prose import text_records
 from trilex.sources.tables import read_table
 
 WORDS = counts.WORDS
+PERIODS = [(1520, 1699), (1600, 1799), (1700, 1899), (1800, 2008), (1900, 2008)]
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
@@ -197,6 +198,23 @@ def trigram_counts_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corpus_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the corpus spreads over decades and first words, with all subtotals."""
+    return usage.usage_report(_usable(spark, data_dir).withColumn("decade", records.decade()))
+
+
+def period_phrase_usage(spark: SparkSession, data_dir: str, periods: list[tuple[int, int]] = PERIODS) -> DataFrame:
+    """How often each phrase was used in historical periods, and how typical it is of each."""
+    dated = stage(records.dated_records(_corpus(spark, data_dir)), f"{run_dir(spark, 'periods')}/records")
+    return usage.period_usage(dated, periods)
+
+
+def rising_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 phrases whose use rose most in each year, ten years against the ten before."""
+    dated = stage(records.dated_records(_corpus(spark, data_dir)), f"{run_dir(spark, 'rising')}/records")
+    return usage.rising(dated)
+
+
 def vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words, trigrams and contexts, c0 and words seen once."""
     trigrams = _corpus_trigrams(spark, data_dir, "vocabulary_profile")
@@ -584,3 +602,9 @@ def model_hit_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_suggestion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contexts whose three suggestions change when the corpus is added, so that devices fetch only those."""
     return retraining.changed_lists(*_versions_top3(spark, data_dir, "changed_lists"))
+
+
+def daily_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retraining every night with the words users typed would have improved the suggestions, day by day."""
+    requests = [read_table(spark, data_dir, name) for name in ("prediction_requests", "later_requests")]
+    return retraining.daily_backtest(requests, _saved_trigrams(spark, data_dir, "backtest"))
