@@ -4,7 +4,7 @@ Each function starts a stream over a table's files, runs it until the
 available input is processed (``availableNow``), and returns the stored
 result. The same code with a processing-time trigger runs continuously;
 progress lives in the checkpoint folder, so a stopped job restarts where it
-left off.
+left off when it is given the same folder ``out`` again.
 """
 
 from __future__ import annotations
@@ -47,16 +47,16 @@ def _run_ingest(spark: SparkSession, data_dir: str, out_dir: str, after_batch=No
     q.awaitTermination()
 
 
-def streaming_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_trigram_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Trigram counts kept current from a stream of corpus records."""
-    out = run_dir(spark, "stream_counts")
+    out = out or run_dir(spark, "stream_counts")
     _run_ingest(spark, data_dir, out)
     return ingest.current_counts(spark, out)
 
 
-def streaming_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_reject_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unusable corpus records appended to a quarantine table as they arrive."""
-    out = run_dir(spark, "stream_quarantine")
+    out = out or run_dir(spark, "stream_quarantine")
     _run_ingest(spark, data_dir, out)
     return ingest.quarantined(spark, out)
 
