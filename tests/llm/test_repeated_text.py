@@ -62,7 +62,7 @@ def test_equal_windows_of_a_long_text_share_an_anchor(monkeypatch):
     passage = letters(300)
     text = letters(500) + passage + letters(6000) + passage + letters(700)
     anchors, seen = {}, 0
-    for _, anchor, _, begin, end, shift, _ in repeated_text.anchored_slices([text], 64):
+    for _, anchor, _, begin, end, shift, _ in repeated_text.anchored_slices([text], 64, 32):
         for a, b, e in zip(anchor.tolist(), (begin + shift).tolist(), (end + shift).tolist()):
             for at in range(b, e - 63):
                 anchors.setdefault(text[at : at + 64], set()).add(a)

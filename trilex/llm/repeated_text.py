@@ -13,8 +13,10 @@ those of one anchor meet in one bin. Neighbouring windows mostly share an anchor
 travel together as one slice of text; equal slices travel once.
 
 A passage that very many texts share has other text around it in each, so the anchors
-at its edges have a different slice for every text. Such an anchor is not given to one
-bin: its windows are counted by their hashes, which spreads them over all tasks.
+at its edges have a different slice for every text. The slices of such a crowded anchor
+are taken as texts of their own and filed again under longer anchors: what lies within
+the passage gives equal slices, and only the shorter ends go on differing. An anchor as
+long as a window has one slice, so this ends.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, text_blocks
-from trilex.llm.columns import free_names
+from trilex.llm.columns import broadcast_if_small, free_names
 from trilex.plans.staging import stage
 
 BLOCK = SEGMENT = 1 << 18
@@ -74,10 +76,10 @@ def repeated_windows(slices: list[bytes], length: int) -> tuple[np.ndarray, np.n
     return owner[again], order[again] - joined.starts[owner[again]]
 
 
-def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def anchored_slices(texts: list[bytes], length: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(text, anchor hash, slice hash, start, end, shift) of the slices of all texts, and the array they are cut from.
 
-    A slice covers neighbouring windows with the same anchor. Long texts are
+    A slice covers neighbouring windows with the same anchor of ``size`` bytes. Long texts are
     worked on in overlapping segments that have no window in common; ``shift`` turns
     a place in the array into one in the text. An array holds segments of up to
     BLOCK bytes, so that every place in it fits PLACE_BITS.
@@ -90,18 +92,17 @@ def anchored_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
     first, held = 0, 0
     for k, (_, _, segment) in enumerate(segments):
         if held and held + len(segment) > BLOCK:
-            yield _slices_of(segments[first:k], length)
+            yield _slices_of(segments[first:k], length, size)
             first, held = k, 0
         held += len(segment)
     if segments:
-        yield _slices_of(segments[first:], length)
+        yield _slices_of(segments[first:], length, size)
 
 
-def _slices_of(segments: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
+def _slices_of(segments: list[tuple[int, int, bytes]], length: int, size: int) -> tuple[np.ndarray, ...]:
     """The slices of some segments (text, place in the text, bytes)."""
     joined = Joined([s for _, _, s in segments])
     data = joined.data
-    size = length // 2
     hashes = SpanHash(data)
     names = hashes.windows(size)
     # the smallest hash in each window, the leftmost of equal ones
@@ -124,42 +125,23 @@ def _slices_of(segments: list[tuple[int, int, bytes]], length: int) -> tuple[np.
     return text[owner], *(x.view(np.int64) for x in found), begin, end, base[owner] - joined.starts[owner], data
 
 
-def crowded_spans(slices: DataFrame, length: int, folder: str) -> DataFrame:
-    """(anchor, slice, from, to): what repeated strings cover in different slices (anchor, slice, bytes).
+def longer_anchor(size: int, length: int) -> int:
+    """The next size of anchors, with a fifth of the places in a window."""
+    return length - (length - size) // 5
 
-    Windows of one slice all hold its anchor and so overlap: what they cover is one stretch.
-    """
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_blocks(batch, "bytes", BLOCK):
-                joined = Joined(texts)
-                counts = joined.ends - joined.starts - length + 1
-                owner = np.repeat(np.arange(len(texts)), counts)
-                offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-                begin = joined.starts[owner] + offset
-                names = SpanHash(joined.data).of(begin, begin + length).view(np.int64)
-                keys = [batch.column(c).to_numpy()[row + owner] for c in ("anchor", "slice")]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (*keys, offset, names))], ["anchor", "slice", "from", "window"])
-
-    every = slices.mapInArrow(windows, "anchor long, slice long, `from` long, window long")
-    times = every.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n"))
-    again = stage(times.where("n > 1").select("anchor", "window"), f"{folder}/windows")
-    wanted = F.broadcast(again) if again.count() <= BROADCAST_ANCHORS else again
-    found = every.join(wanted, ["anchor", "window"], "left_semi").groupBy("anchor", "slice")
-    return found.agg(F.min("from").alias("from"), (F.max("from") + length).alias("to"))
-
-
-def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
-    """(text_key, spans): for each text with repeated strings, the stretches [from, to) they cover.
-
-    ``text_key`` is Spark's xxhash64 of the text. Stretches may overlap.
+def repeated_spans(texts: DataFrame, length: int, folder: str, size: int | None = None) -> DataFrame:
+    """(text_key, from, to): stretches of ``texts`` (text_key, text) that repeated strings cover.
+
+    Texts with the same key are the same text. Stretches may overlap and recur.
+    ``size`` is that of the anchors, at first half of ``length``.
     """
+    size = size or length // 2
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_blocks(batch, "text", BLOCK):
-                for _, anchor, *_ in anchored_slices(texts, length):
+                for _, anchor, *_ in anchored_slices(texts, length, size):
                     found, times = np.unique(anchor, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["anchor", "n"])
 
@@ -167,7 +149,7 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for row, texts in text_blocks(batch, "text", BLOCK):
-                for text, anchor, name, begin, end, shift, data in anchored_slices(texts, length):
+                for text, anchor, name, begin, end, shift, data in anchored_slices(texts, length, size):
                     raw = data.tobytes()
                     cut = pa.array([raw[b:e] for b, e in zip(begin.tolist(), end.tolist())], pa.binary())
                     yield pa.RecordBatch.from_arrays(
@@ -175,10 +157,9 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
                         ["anchor", "slice", "text_key", "start", "bytes"],
                     )
 
-    texts = documents.select("text", F.xxhash64("text").alias("text_key")).where(F.octet_length("text") >= length)
     counts = texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     again = stage(counts.where("n > 1").select("anchor"), f"{folder}/anchors")
-    wanted = F.broadcast(again) if again.count() <= BROADCAST_ANCHORS else again
+    wanted = broadcast_if_small(again, BROADCAST_ANCHORS)
     found = stage(
         texts.mapInArrow(slices, "anchor long, slice long, text_key long, start long, bytes binary").join(wanted, "anchor"),
         f"{folder}/slices",
@@ -187,11 +168,11 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     different = stage(different, f"{folder}/different")
     # an anchor with one slice has nothing left to compare
     sizes = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("bytes")).alias("size"))
-    several = sizes.where("n > 1").select("anchor", (F.col("size") > BIN_BYTES).alias("crowded"))
+    crowded = (F.col("size") > BIN_BYTES) & F.lit(size < length)
+    several = sizes.where("n > 1").select("anchor", crowded.alias("crowded"))
     unlike = stage(different.drop("n").join(several, "anchor").select("anchor", "slice", "bytes", "crowded"), f"{folder}/unlike")
     crowded, unlike = unlike.where("crowded"), unlike.where("not crowded")
-    size = unlike.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    bins = size // BIN_BYTES + 1
+    bins = (unlike.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BIN_BYTES + 1
 
     def compare(table: pa.Table) -> pa.Table:
         texts = table.column("bytes").to_pylist()
@@ -208,11 +189,16 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     # a slice found twice is repeated as a whole; the others are compared within their anchor
     twice = different.where("n > 1").select("anchor", "slice", F.lit(0).cast("long").alias("from"), F.octet_length("bytes").cast("long").alias("to"))
     binned = unlike.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
-    compared = binned.groupBy("bin").applyInArrow(compare, "anchor long, slice long, `from` long, `to` long")
-    covered = stage(twice.union(compared).union(crowded_spans(crowded, length, folder)), f"{folder}/covered")
+    covered = twice.union(binned.groupBy("bin").applyInArrow(compare, "anchor long, slice long, `from` long, `to` long"))
+    if not crowded.isEmpty():
+        parts = crowded.select(F.col("slice").alias("text_key"), F.col("bytes").alias("text"))
+        inner = repeated_spans(parts, length, f"{folder}/longer", longer_anchor(size, length))
+        # windows of one slice all hold its anchor and so overlap: what they cover is one stretch
+        inner = inner.groupBy(F.col("text_key").alias("slice")).agg(F.min("from").alias("from"), F.max("to").alias("to"))
+        covered = covered.union(crowded.select("anchor", "slice").join(inner, "slice").select("anchor", "slice", "from", "to"))
+    covered = stage(covered, f"{folder}/covered")
     places = found.select("anchor", "slice", "text_key", "start").join(covered, ["anchor", "slice"])
-    span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    return places.select("text_key", span.alias("span")).distinct().groupBy("text_key").agg(F.collect_list("span").alias("spans"))
+    return places.select("text_key", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -236,9 +222,12 @@ def without_repeats(documents: DataFrame, length: int = 200, whole_characters: b
     replaced, all others stay.
     """
     folder = run_dir(documents.sparkSession, "repeats")
-    copies = documents.where(F.octet_length("text") >= length).groupBy(F.xxhash64("text").alias("text_key")).count()
+    texts = documents.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "text")
+    copies = texts.groupBy("text_key").count()
     copied = copies.where("count > 1").select("text_key", F.lit(True).alias("copied"))
-    spans = stage(repeated_spans(documents, length, folder), f"{folder}/spans")
+    span = F.struct("from", "to").alias("span")
+    spans = repeated_spans(texts, length, folder).select("text_key", span).distinct()
+    spans = stage(spans.groupBy("text_key").agg(F.collect_list("span").alias("spans")), f"{folder}/spans")
     plain = documents.drop(*ADDED)
     kept_columns = plain.columns
     key, own_spans, own_copied = free_names(plain, "text_key", "spans", "copied")
