@@ -36,6 +36,8 @@ from trilex.plans.staging import stage
 BLOCK = SEGMENT = 1 << 18
 PLACE_BITS = 24
 BIN_BYTES = 80_000
+BINS_IN_TASK = 16  # more of them from MAX_TASKS tasks on
+MAX_TASKS = 100_000
 BROADCAST_ANCHORS = 4_000_000
 ADDED = ("text_bytes", "n_bytes", "n_removed", "n_spans")
 
@@ -189,6 +191,8 @@ def repeated_spans(texts: DataFrame, length: int, folder: str, size: int | None
     # a slice found twice is repeated as a whole; the others are compared within their anchor
     twice = different.where("n > 1").select("anchor", "slice", F.lit(0).cast("long").alias("from"), F.octet_length("bytes").cast("long").alias("to"))
     binned = unlike.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
+    # bins are small but take long to sort, so their bytes say little about how many fit a task
+    binned = binned.repartition(min(bins // BINS_IN_TASK + 1, MAX_TASKS), "bin")
     covered = twice.union(binned.groupBy("bin").applyInArrow(compare, "anchor long, slice long, `from` long, `to` long"))
     if not crowded.isEmpty():
         parts = crowded.select(F.col("slice").alias("text_key"), F.col("bytes").alias("text"))
