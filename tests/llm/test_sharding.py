@@ -36,6 +36,18 @@ def test_equal_texts_share_a_shard(spark):
         together[text[r.doc_id]][r.shard] += 1
     whole = sum(len(together[f"copy {i}"]) == 1 for i in range(40))
     assert whole >= 36
+    assert len(together["everywhere"]) == 3  # 400 copies, 150 places a shard
+
+
+def test_groups_larger_than_a_shard(spark):
+    # made-up texts: two large groups, and nothing but one group
+    rows = [(i, "one" if i % 2 else "two") for i in range(300)] + [(i, f"single {i}") for i in range(300, 403)]
+    got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    check(got, rows, 5)
+    text = dict(rows)
+    assert all(len({r.shard for r in got if text[r.doc_id] == t}) <= 3 for t in ("one", "two"))
+    rows = [(i, "one") for i in range(50)]
+    check(assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect(), rows, 7)
 
 
 def test_no_documents(no_documents):
