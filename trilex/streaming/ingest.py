@@ -24,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from trilex.functions import parse
 from trilex.operators import counts, records
@@ -32,6 +32,7 @@ from trilex.plans.staging import read_parquet_or_empty
 from trilex.sources.corpus import LINES_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 1 << 30
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -41,6 +42,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def file_stream(spark: SparkSession, schema, glob: str = "*", batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of Parquet files whose names match ``glob``, oldest first, in batches of about ``batch_bytes``.
+
+    Every batch has a fixed cost (state is loaded and stored again, models are looked up or
+    published), so a backlog of many small files is read in few batches.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).option("pathGlobFilter", glob)
+
+
 def corpus_stream(spark: SparkSession, folder: str, glob: str = "*", files_per_batch: int = 1) -> DataFrame:
     """A stream of corpus records from the Parquet files in ``folder`` whose
     names match ``glob``, oldest first, ``files_per_batch`` files per batch."""

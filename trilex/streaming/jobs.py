@@ -63,12 +63,7 @@ def streaming_reject_quarantine(spark: SparkSession, data_dir: str, out: str | N
 
 def requests_stream(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """A stream of prediction requests from the Parquet files in ``folder`` (see :func:`table_files`)."""
-    return (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", glob)
-        .parquet(folder)
-    )
+    return ingest.file_stream(spark, REQUEST_SCHEMA, glob).parquet(folder)
 
 
 def start_prediction_lookup(requests: DataFrame, best: DataFrame, out_dir: str):
