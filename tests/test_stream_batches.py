@@ -34,3 +34,9 @@ def test_requests_in_many_files_are_answered_together(spark, tmp_path):
     jobs.start_prediction_lookup(stream, best, str(tmp_path / "out")).awaitTermination()
     assert len(glob.glob(f"{tmp_path}/out/answers/batch=*")) == 1
     assert {tuple(r) for r in jobs.answered(spark, str(tmp_path / "out")).collect()} == {(i, "a", "b", "c", 0.5) for i in range(3)}
+
+
+def test_minutes_of_a_backlog_count_whatever_the_order_of_files(spark, tmp_path):
+    requests(spark, tmp_path, "2026-03-01 18:00:00", "2026-03-01 10:00:00", "2026-03-01 10:00:30")
+    rows = jobs.streaming_requests_per_minute(spark, str(tmp_path)).collect()
+    assert [(r.minute_start.minute, r.requests) for r in rows] == [(0, 2)]
