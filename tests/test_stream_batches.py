@@ -40,3 +40,16 @@ def test_minutes_of_a_backlog_count_whatever_the_order_of_files(spark, tmp_path)
     requests(spark, tmp_path, "2026-03-01 18:00:00", "2026-03-01 10:00:00", "2026-03-01 10:00:30")
     rows = jobs.streaming_requests_per_minute(spark, str(tmp_path)).collect()
     assert [(r.minute_start.minute, r.requests) for r in rows] == [(0, 2)]
+
+
+def test_rejects_of_many_files_are_stored_together(spark, lines, tmp_path):
+    out = str(tmp_path / "rejects")
+    assert [tuple(r) for r in jobs.streaming_reject_quarantine(spark, lines, out).collect()] == [(5, "a b\t2000\t1", "short_gram")]
+    assert len(glob.glob(f"{out}/quarantine/batch=*")) == 1
+
+
+def test_batches_end_at_their_size(spark, lines, tmp_path):
+    stream = ingest.corpus_stream(spark, f"{lines}/ngram_lines.parquet", batch_bytes=1)
+    ingest.start_ingest(stream, str(tmp_path / "small"), str(tmp_path / "checkpoint")).awaitTermination()
+    files = glob.glob(f"{lines}/ngram_lines.parquet/part-*")
+    assert len(glob.glob(f"{tmp_path}/small/increments/batch=*")) == len(files) > 5

@@ -51,15 +51,9 @@ def file_stream(spark: SparkSession, schema, glob: str = "*", batch_bytes: int =
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).option("pathGlobFilter", glob)
 
 
-def corpus_stream(spark: SparkSession, folder: str, glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """A stream of corpus records from the Parquet files in ``folder`` whose
-    names match ``glob``, oldest first, ``files_per_batch`` files per batch."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", glob)
-        .parquet(folder)
-    )
+def corpus_stream(spark: SparkSession, folder: str, glob: str = "*", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of corpus records from the Parquet files in ``folder`` (see :func:`file_stream`)."""
+    return file_stream(spark, LINES_SCHEMA, glob, batch_bytes).parquet(folder)
 
 
 def classified_once(lines: DataFrame) -> DataFrame:
