@@ -53,3 +53,9 @@ def test_batches_end_at_their_size(spark, lines, tmp_path):
     ingest.start_ingest(stream, str(tmp_path / "small"), str(tmp_path / "checkpoint")).awaitTermination()
     files = glob.glob(f"{lines}/ngram_lines.parquet/part-*")
     assert len(glob.glob(f"{tmp_path}/small/increments/batch=*")) == len(files) > 5
+
+
+def test_counts_of_many_files_are_added_together(spark, lines, tmp_path):
+    out = str(tmp_path / "counts")
+    assert {r.w3: r.n3 for r in jobs.streaming_trigram_counts(spark, lines, out).collect()} == {f"c{i}": i + 1 for i in range(5)}
+    assert len(glob.glob(f"{out}/increments/batch=*")) == 1
