@@ -51,6 +51,15 @@ def dedupe_records(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def records_by_trigram(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per record, all records of a trigram in one partition (``more``: columns that spread further).
+
+    Copies of a record hold the same words, so they meet there too, and sums per trigram
+    need no other shuffle. A trigram has a record for each year, which is little for a task.
+    """
+    return dedupe_records(rows.repartition("w1", "w2", "w3", *more))
+
+
 def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable lines, rejects with their reason) of a corpus."""
     classified = classify_lines(lines)
@@ -93,7 +102,7 @@ def dated_records(lines: DataFrame) -> DataFrame:
     years = lines.select("record_no", "line", F.when(year.rlike(r"\A[0-9]{1,4}\z"), year.cast("int")).alias("calendar_year"))
     usable, _ = split_malformed(years)
     dated = usable.where(F.col("calendar_year").isNotNull())
-    return dedupe_records(dated.select("record_no", "w1", "w2", "w3", "n", F.col("calendar_year").alias("year")))
+    return records_by_trigram(dated.select("record_no", "w1", "w2", "w3", "n", F.col("calendar_year").alias("year")))
 
 
 def decade(year: str = "year"):

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trilex.config import run_dir
 from trilex.functions.order import with_sort_keys, words_keys
 from trilex.operators.counts import WORDS
+from trilex.plans.staging import stage
 
 
 def usage_report(records: DataFrame) -> DataFrame:
@@ -76,25 +78,34 @@ def rising(records: DataFrame, span: int = 10, top: int = 100) -> DataFrame:
     and on as many before those; years without a record count as 0. Only shares that rose are
     listed, equal ones in word order. Columns: year, rank, w1, w2, w3, recent, before, rise.
     """
-
-    def sums(rows: Window) -> list:
-        total = lambda begin, end: F.coalesce(F.sum("n").over(rows.rangeBetween(begin, end)), F.lit(0)).cast("long")
-        return [total(1 - span, 0), total(1 - 2 * span, -span)]
-
     yearly = records.groupBy(*WORDS, F.col("year").cast("int").alias("year")).agg(F.sum("n").alias("n"))
-    years = yearly.groupBy("year").agg(F.sum("n").alias("n"))  # as many rows as there are years
-    recent, before = sums(Window.orderBy("year"))
-    years = years.select("year", recent.alias("all_recent"), before.alias("all_before"))
-    # a trigram also rises in years without it, as long as its last record is in the recent span
-    after = F.lead("year").over(Window.partitionBy(*WORDS).orderBy("year"))
-    until = F.least(F.col("year") + span - 1, F.coalesce(after - 1, F.col("year") + span - 1))
-    filled = yearly.withColumn("until", until).select(
-        *WORDS, F.posexplode(F.sequence("year", "until")).alias("gap", "year"), "n"
-    ).withColumn("n", F.when(F.col("gap") == 0, F.col("n")).otherwise(0))
-    recent, before = sums(Window.partitionBy(*WORDS).orderBy("year"))
-    spans = filled.select(*WORDS, "year", recent.alias("recent"), before.alias("before")).join(F.broadcast(years), "year")
-    earlier = F.when(F.col("all_before") > 0, F.col("before") / F.col("all_before")).otherwise(0.0)
-    risen = spans.withColumn("rise", F.col("recent") / F.col("all_recent") - earlier).where("rise > 0")
-    keyed, order, _ = with_sort_keys(risen, [(F.col("rise"), False), *words_keys(*WORDS)])
+    parts = F.collect_list(F.struct("year", "n")).alias("parts")  # at most one for each year
+    trigrams = stage(yearly.groupBy(*WORDS).agg(parts, F.sum("n").alias("all_n")), f"{run_dir(records.sparkSession, 'rising')}/trigrams")
+
+    years = trigrams.select(F.inline("parts")).groupBy("year").agg(F.sum("n").alias("n"))  # as many rows as there are years
+    over = lambda begin, end: F.coalesce(F.sum("n").over(Window.orderBy("year").rangeBetween(begin, end)), F.lit(0)).cast("long")
+    years = years.select("year", over(1 - span, 0).alias("all_recent"), over(1 - 2 * span, -span).alias("all_before"))
+
+    def risen(trigrams: DataFrame, years: DataFrame) -> DataFrame:
+        # a trigram also rises in years without it, as long as its last record is in the recent span
+        near = F.array_distinct(F.flatten(F.transform("parts", lambda p: F.sequence(p["year"], p["year"] + span - 1))))
+        within = lambda begin, end: F.aggregate(
+            "parts", F.lit(0).cast("long"), lambda total, p: total + F.when(p["year"].between(F.col("year") + begin, F.col("year") + end), p["n"]).otherwise(0)
+        )
+        spans = trigrams.select(*WORDS, "parts", "all_n", F.explode(near).alias("year")).join(F.broadcast(years), "year")
+        spans = spans.where(F.col("all_n") / F.col("all_recent") >= F.col("least"))  # a rise is never more than that
+        spans = spans.select(*WORDS, "year", "least", "all_recent", "all_before", within(1 - span, 0).alias("recent"), within(1 - 2 * span, -span).alias("before"))
+        earlier = F.when(F.col("all_before") > 0, F.col("before") / F.col("all_before")).otherwise(0.0)
+        return spans.withColumn("rise", F.col("recent") / F.col("all_recent") - earlier).where("rise > 0 and rise >= least")
+
+    # what the top rows of some trigrams reach is a lower bound for the top rows of all, so
+    # those of the most used ones spare sorting nearly everything else
+    often = trigrams.agg(F.percentile_approx("all_n", 0.98, 1000).alias("often"))
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("rise")))
+    some = risen(trigrams.join(F.broadcast(often), F.col("all_n") >= F.col("often")), years.withColumn("least", F.lit(0.0)))
+    bounds = some.select("year", "rise").withColumn("place", place).where(F.col("place") == top).select("year", F.col("rise").alias("least"))
+    bounds = stage(bounds, f"{run_dir(records.sparkSession, 'rising')}/bounds")
+    close = risen(trigrams, years.join(F.broadcast(bounds), "year", "left").fillna(0.0, ["least"]))
+    keyed, order, _ = with_sort_keys(close, [(F.col("rise"), False), *words_keys(*WORDS)])
     rank = F.row_number().over(Window.partitionBy("year").orderBy(*order))
     return keyed.withColumn("rank", rank).where(F.col("rank") <= top).select("year", "rank", *WORDS, "recent", "before", "rise")

@@ -211,8 +211,7 @@ def period_phrase_usage(spark: SparkSession, data_dir: str, periods: list[tuple[
 
 def rising_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 phrases whose use rose most in each year, ten years against the ten before."""
-    dated = stage(records.dated_records(_corpus(spark, data_dir)), f"{run_dir(spark, 'rising')}/records")
-    return usage.rising(dated)
+    return usage.rising(records.dated_records(_corpus(spark, data_dir)))
 
 
 def vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
