@@ -88,7 +88,7 @@ def usable_records(lines: DataFrame) -> DataFrame:
     fields of usable lines, not the raw text.
     """
     classified = classify_lines(lines).where(F.col("reason") == parse.USABLE)
-    return dedupe_records(classified.select("record_no", "w1", "w2", "w3", "n", "year"))
+    return records_by_trigram(classified.select("record_no", "w1", "w2", "w3", "n", "year"))
 
 
 def corpus_records(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,34 +35,33 @@ def approx_distinct_words(trigrams_or_records: DataFrame, rsd: float = 0.005) ->
 
 
 def _misra_gries(keys: list[str], weight: str, k: int):
-    """mapInPandas body: a weighted Misra-Gries summary of one task's rows."""
+    """mapInArrow body: a weighted Misra-Gries summary of one task's rows."""
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="float64")
-        total = 0.0
-        for pdf in batches:
-            if len(pdf) == 0:
+    def summed(rows: pa.Table) -> pa.Table:
+        return rows.group_by(keys).aggregate([("estimate", "sum")]).rename_columns({"estimate_sum": "estimate"}).select([*keys, "estimate"])
+
+    def cut(counters: pa.Table) -> pa.Table:
+        """At most ``k`` counters, all lowered by the largest one that has to go."""
+        values = counters["estimate"].to_numpy()
+        lowered = pa.array(values - np.partition(values, len(values) - k - 1)[len(values) - k - 1])
+        return counters.set_column(len(keys), "estimate", lowered).filter(pc.greater(lowered, 0))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters, total = None, 0.0
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            total += float(pdf[weight].sum())
-            part = pdf.groupby(keys, sort=False, dropna=False)[weight].sum().astype("float64")
-            counters = part if counters.empty else counters.add(part, fill_value=0.0)
+            values = pc.fill_null(batch.column(weight).cast(pa.float64()), 0.0)
+            total += pc.sum(values).as_py()
+            part = summed(pa.table([*[batch.column(c) for c in keys], values], names=[*keys, "estimate"]))
+            counters = part if counters is None else summed(pa.concat_tables([counters, part]))
             if len(counters) > 2 * k:
-                cut = float(np.partition(counters.to_numpy(), len(counters) - k - 1)[len(counters) - k - 1])
-                counters = counters - cut
-                counters = counters[counters > 0]
-        if counters.empty:
-            rows = pd.DataFrame({**{c: pd.Series(dtype="object") for c in keys}, "estimate": pd.Series(dtype="float64")})
-        else:
-            rows = counters.reset_index()
-            rows.columns = [*keys, "estimate"]
-        if len(counters) > k:
-            cut = float(np.partition(rows["estimate"].to_numpy(), len(rows) - k - 1)[len(rows) - k - 1])
-            rows["estimate"] = rows["estimate"] - cut
-            rows = rows[rows["estimate"] > 0]
-        rows["is_total"] = False
-        total_row = {c: None for c in keys}
-        total_row.update({"estimate": total, "is_total": True})
-        yield pd.concat([rows, pd.DataFrame([total_row])], ignore_index=True)
+                counters = cut(counters)
+        if counters is not None:
+            counters = cut(counters) if len(counters) > k else counters
+            yield from counters.append_column("is_total", pa.array(np.zeros(len(counters), dtype=bool))).to_batches()
+            nulls = [pa.nulls(1, counters.schema.field(c).type) for c in keys]
+            yield pa.RecordBatch.from_arrays([*nulls, pa.array([total]), pa.array([True])], names=[*keys, "estimate", "is_total"])
 
     return summarize
 
@@ -81,7 +81,7 @@ def heavy_hitters(
         [T.StructField(c, records.schema[c].dataType) for c in keys]
         + [T.StructField("estimate", T.DoubleType()), T.StructField("is_total", T.BooleanType())]
     )
-    summaries = records.select(*keys, weight).mapInPandas(_misra_gries(keys, weight, k), schema)
+    summaries = records.select(*keys, weight).mapInArrow(_misra_gries(keys, weight, k), schema)
     merged = stage(
         summaries.groupBy(*keys, "is_total").agg(F.sum("estimate").alias("estimate")),
         f"{run_dir(records.sparkSession, 'heavy-hitters')}/summary",
