@@ -31,3 +31,17 @@ def test_years_of_a_phrase_are_compared_without_moving_them_again(spark):
         best = sorted((-rise, w) for rise, w in rises if rise > 0)[:3]
         want += [(year, rank, *w) for rank, (_, w) in enumerate(best, 1)]
     assert sorted(tuple(r)[:5] for r in got.collect()) == want
+
+
+def test_copies_and_sums_per_trigram_need_one_shuffle(spark):
+    rows = [(1, "a b c\t1990\t2"), (1, "a b c\t1990\t2"), (2, "a b c\t1991\t3"), (3, "a b\t1990\t1")]
+    summed = counts.trigram_counts(records.corpus_records(corpus(spark, rows)))
+    assert [tuple(r) for r in summed.collect()] == [("a", "b", "c", 5)]
+    assert len(exchanges(summed)) == 1
+
+
+def test_rejects_are_set_aside_once(spark, tmp_path):
+    rows = [(1, "a b\t1990\t2"), (1, "a b\t1990\t2"), (2, "a b\t1990\t2"), (3, "a b c\t1990\t2"), (4, "a b c\t1990\t0")]
+    trigrams, rejects = model.count_and_quarantine(corpus(spark, rows), str(tmp_path / "stage"))
+    assert [tuple(r) for r in trigrams.select("w1", "w2", "w3", "n3").collect()] == [("a", "b", "c", 2)]
+    assert sorted((r.record_no, r.reason) for r in rejects.collect()) == [(1, "short_gram"), (2, "short_gram"), (4, "bad_count")]

@@ -1,8 +1,8 @@
 """Whole model builds: corpus to published model, and the resumable parts.
 
-The corpus is read once. Redelivered records are dropped by a shuffle on the
-record key, then one aggregation produces both the trigram count table and
-the quarantine of unusable lines (rejects pass through the same grouping
+The corpus is read and shuffled once, by trigram. There redelivered records are
+dropped, one aggregation produces both the trigram count table and the
+quarantine of unusable lines (rejects pass through the same grouping
 keyed by their unique record number), and one write stores both. Every later
 step reads the staged count table, which is also what a stopped build resumes
 from.
@@ -33,27 +33,20 @@ def count_and_quarantine(lines: DataFrame, stage_dir: str) -> tuple[DataFrame, D
     """
     classified = records.classify_lines(lines)
     usable = F.col("reason") == parse.USABLE
-    slim = classified.select(
+    keyed = classified.select(
         "record_no",
-        "w1",
-        "w2",
-        "w3",
-        "n",
-        "reason",
-        F.when(~usable, F.col("line")).alias("line"),
-    )
-    once = records.dedupe_records(slim)
-    keyed = once.select(
         F.when(usable, F.lit(COUNTS_KIND)).otherwise(F.lit(REJECTS_KIND)).alias("kind"),
         *[F.when(usable, F.col(w)).alias(w) for w in counts.WORDS],
-        F.when(~usable, F.col("record_no")).alias("record_no"),
-        "line",
+        F.when(~usable, F.col("record_no")).alias("reject_no"),
+        F.when(~usable, F.col("line")).alias("line"),
         F.when(~usable, F.col("reason")).alias("reason"),
         F.when(usable, F.col("n")).alias("n"),
     )
-    grouped = keyed.groupBy("kind", *counts.WORDS, "record_no", "line", "reason").agg(
+    # rejects have no words here and spread by their number
+    once = records.records_by_trigram(keyed, "reject_no")
+    grouped = once.groupBy("kind", *counts.WORDS, "reject_no", "line", "reason").agg(
         F.sum("n").cast("long").alias("n3")
-    )
+    ).withColumnRenamed("reject_no", "record_no")
     grouped.write.mode("overwrite").partitionBy("kind").parquet(stage_dir)
     spark = lines.sparkSession
     trigrams = read_parquet_or_empty(spark, f"{stage_dir}/kind={COUNTS_KIND}", COUNTS_SCHEMA)
