@@ -45,3 +45,11 @@ def test_rejects_are_set_aside_once(spark, tmp_path):
     trigrams, rejects = model.count_and_quarantine(corpus(spark, rows), str(tmp_path / "stage"))
     assert [tuple(r) for r in trigrams.select("w1", "w2", "w3", "n3").collect()] == [("a", "b", "c", 2)]
     assert sorted((r.record_no, r.reason) for r in rejects.collect()) == [(1, "short_gram"), (2, "short_gram"), (4, "bad_count")]
+
+
+def test_the_corpus_total_moves_no_words(spark, tmp_path):
+    rows = [(1, "a b c\t1990\t2"), (1, "a b c\t1990\t2"), (2, "d e f\t1991\t3")]
+    stage(corpus(spark, rows), str(tmp_path / "ngram_lines.parquet"))
+    total = jobs.total_word_count(spark, str(tmp_path))
+    assert total.first().c0 == 15
+    assert not [e for e in exchanges(total) if "w1" in e]

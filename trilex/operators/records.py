@@ -91,6 +91,12 @@ def usable_records(lines: DataFrame) -> DataFrame:
     return records_by_trigram(classified.select("record_no", "w1", "w2", "w3", "n", "year"))
 
 
+def usable_counts(lines: DataFrame) -> DataFrame:
+    """Only record_no and n of usable records, once per record key, for totals that need no words."""
+    classified = classify_lines(lines).where(F.col("reason") == parse.USABLE)
+    return dedupe_records(classified.select("record_no", "n"))
+
+
 def corpus_records(lines: DataFrame) -> DataFrame:
     """Records of a corpus with redelivered copies removed: w1, w2, w3, n."""
     return usable_records(lines).select("w1", "w2", "w3", "n")

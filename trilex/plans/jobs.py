@@ -144,7 +144,7 @@ def count_trigrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """c0 = 3 * the summed counts of the corpus."""
-    return _usable(spark, data_dir).agg((F.sum("n") * 3).cast("long").alias("c0"))
+    return records.usable_counts(_corpus(spark, data_dir)).agg((F.sum("n") * 3).cast("long").alias("c0"))
 
 
 def prefix_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
