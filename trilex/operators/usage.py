@@ -50,12 +50,13 @@ def period_usage(records: DataFrame, periods: Sequence[tuple[int, int]]) -> Data
     cuts = sorted({bound for first, last in periods for bound in (first, last + 1)})
     stretch = sum(((F.col("year") >= cut).cast("int") for cut in cuts), F.lit(0))
     counted = records.groupBy(*WORDS, stretch.alias("stretch")).agg(F.sum("n").cast("long").alias("n"))
+    parts = F.collect_list(F.struct("stretch", "n")).alias("parts")
+    trigrams = stage(counted.groupBy(*WORDS).agg(parts, F.sum("n").alias("all_n")), f"{run_dir(records.sparkSession, 'periods')}/trigrams")
     # stretch i begins at cut i - 1; stretch 0 lies before all periods
     held = [(first, last, cuts.index(first) + 1, cuts.index(last + 1) + 1) for first, last in periods if first <= last]
+    counted = trigrams.select(F.inline("parts"))
     totals = {r.stretch: r.n for r in counted.groupBy("stretch").agg(F.sum("n").alias("n")).collect()}  # a row per stretch
     whole = sum(totals.values())
-    parts = F.collect_list(F.struct("stretch", "n")).alias("parts")
-    trigrams = counted.groupBy(*WORDS).agg(parts, F.sum("n").alias("all_n"))
     within = lambda begin, end: F.aggregate(
         "parts", F.lit(0).cast("long"), lambda total, p: total + F.when(p["stretch"].between(begin, end - 1), p["n"]).otherwise(0)
     )

@@ -205,8 +205,7 @@ def corpus_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_phrase_usage(spark: SparkSession, data_dir: str, periods: list[tuple[int, int]] = PERIODS) -> DataFrame:
     """How often each phrase was used in historical periods, and how typical it is of each."""
-    dated = stage(records.dated_records(_corpus(spark, data_dir)), f"{run_dir(spark, 'periods')}/records")
-    return usage.period_usage(dated, periods)
+    return usage.period_usage(records.dated_records(_corpus(spark, data_dir)), periods)
 
 
 def rising_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
