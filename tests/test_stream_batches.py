@@ -59,3 +59,11 @@ def test_counts_of_many_files_are_added_together(spark, lines, tmp_path):
     out = str(tmp_path / "counts")
     assert {r.w3: r.n3 for r in jobs.streaming_trigram_counts(spark, lines, out).collect()} == {f"c{i}": i + 1 for i in range(5)}
     assert len(glob.glob(f"{out}/increments/batch=*")) == 1
+
+
+def test_a_backlog_of_files_republishes_the_model_once(spark, lines, monkeypatch):
+    published = []
+    write = jobs.write_ranked_model
+    monkeypatch.setattr(jobs, "write_ranked_model", lambda ranked, path: (published.append(path), write(ranked, path)))
+    assert jobs.streaming_model_refresh(spark, lines).count() == 5
+    assert len(published) == 1
