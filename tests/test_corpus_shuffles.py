@@ -53,3 +53,10 @@ def test_the_corpus_total_moves_no_words(spark, tmp_path):
     total = jobs.total_word_count(spark, str(tmp_path))
     assert total.first().c0 == 15
     assert not [e for e in exchanges(total) if "w1" in e]
+
+
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([(1, "a b c\t1990\t2"), (2, "a b\t1990\t2")], "record_no long, line string")
+    used = records.usable_records(lines)
+    assert [tuple(r) for r in used.collect()] == [(1, "a", "b", "c", 2, 1990)]
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1

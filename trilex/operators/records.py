@@ -39,6 +39,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields_of(lines: DataFrame, usable: bool, *columns: str) -> DataFrame:
+    """``columns`` of the usable lines, or of the others (see :func:`classify_lines`).
+
+    A line gives one element or none. A filter would be moved before the projections
+    that split a line, and split each line again for every rule.
+    """
+    kept = (F.col("reason") == parse.USABLE) == F.lit(usable)
+    return classify_lines(lines).select(F.inline(F.when(kept, F.array(F.struct(*columns)))))
+
+
 def dedupe_records(rows: DataFrame) -> DataFrame:
     """Keep one row per record; redelivered copies are identical rows.
 
@@ -70,8 +80,7 @@ def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """record_no, line and reason of every unusable corpus line."""
-    _, rejects = split_malformed(lines)
-    return rejects.select("record_no", "line", "reason")
+    return _fields_of(lines, False, "record_no", "line", "reason")
 
 
 def ngram_records(lines: DataFrame, keep: tuple[str, ...] = ("record_no",)) -> DataFrame:
@@ -87,14 +96,12 @@ def usable_records(lines: DataFrame) -> DataFrame:
     filtering and projecting before the dedupe shuffle moves only the parsed
     fields of usable lines, not the raw text.
     """
-    classified = classify_lines(lines).where(F.col("reason") == parse.USABLE)
-    return records_by_trigram(classified.select("record_no", "w1", "w2", "w3", "n", "year"))
+    return records_by_trigram(_fields_of(lines, True, "record_no", "w1", "w2", "w3", "n", "year"))
 
 
 def usable_counts(lines: DataFrame) -> DataFrame:
     """Only record_no and n of usable records, once per record key, for totals that need no words."""
-    classified = classify_lines(lines).where(F.col("reason") == parse.USABLE)
-    return dedupe_records(classified.select("record_no", "n"))
+    return dedupe_records(_fields_of(lines, True, "record_no", "n"))
 
 
 def corpus_records(lines: DataFrame) -> DataFrame:
