@@ -67,3 +67,15 @@ def test_a_backlog_of_files_republishes_the_model_once(spark, lines, monkeypatch
     monkeypatch.setattr(jobs, "write_ranked_model", lambda ranked, path: (published.append(path), write(ranked, path)))
     assert jobs.streaming_model_refresh(spark, lines).count() == 5
     assert len(published) == 1
+
+
+def test_copies_in_later_batches_are_dropped_without_a_state_store(spark, tmp_path):
+    for rows in ([(1, "a b c\t2000\t2"), (2, "a b\t2000\t1")], [(1, "a b c\t2000\t2"), (2, "a b\t2000\t1"), (3, "a b c\t2001\t5")]):
+        spark.createDataFrame(rows, "record_no long, line string").coalesce(1).write.mode("append").parquet(str(tmp_path / "lines"))
+    out = str(tmp_path / "out")
+    stream = ingest.corpus_stream(spark, str(tmp_path / "lines"), batch_bytes=1)
+    ingest.start_ingest(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(glob.glob(f"{out}/increments/batch=*")) == 2
+    assert [r.n3 for r in ingest.current_counts(spark, out).collect()] == [7]
+    assert [r.record_no for r in ingest.quarantined(spark, out).collect()] == [2]
+    assert not glob.glob(f"{tmp_path}/checkpoint/state/*")

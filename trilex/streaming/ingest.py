@@ -1,15 +1,17 @@
 """Structured Streaming ingestion of corpus records and prediction requests.
 
-Corpus records arrive as files of (record_no, line). The stream is
-deduplicated on record_no with no expiry (a copy may be redelivered at any
-later time), so that state lives in the RocksDB state store, which keeps it on
-local disk and in the checkpoint rather than on the JVM heap. Each
-micro-batch is written with ``foreachBatch`` into folders named by batch id,
-overwriting on replay: together with the checkpoint this makes a restart
-neither lose nor repeat a batch.
+Corpus records arrive as files of (record_no, line). Each micro-batch is stored
+with ``foreachBatch`` and handled from there, in folders named by batch id that
+are overwritten on replay: together with the checkpoint this makes a restart
+neither lose nor repeat a batch. A copy of a record may be redelivered at any
+later time, so the record numbers of a batch are compared with those of all
+earlier ones. That is one join of numbers per batch, where a lookup per record
+in a state store would take most of the time of a large backlog.
 
 Outputs of an ingestion folder:
 
+- ``arrivals/batch=N``: the records as they came, copies included;
+- ``repeats/batch=N``: record numbers of the batch that earlier ones had;
 - ``quarantine/batch=N``: rejected lines with their reason;
 - ``increments/batch=N``: the batch's trigram count sums.
 
@@ -26,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from trilex.functions import parse
 from trilex.operators import counts, records
-from trilex.plans.staging import read_parquet_or_empty
+from trilex.plans.staging import read_parquet_or_empty, stage
 from trilex.sources.corpus import LINES_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +37,7 @@ BATCH_BYTES = 1 << 30
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state (all record numbers seen) in RocksDB."""
+    """Keep large streaming state (all request ids seen) in RocksDB."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if "RocksDB" not in (spark.conf.get(key, "") or ""):
         spark.conf.set(key, ROCKSDB_PROVIDER)
@@ -56,26 +57,33 @@ def corpus_stream(spark: SparkSession, folder: str, glob: str = "*", batch_bytes
     return file_stream(spark, LINES_SCHEMA, glob, batch_bytes).parquet(folder)
 
 
-def classified_once(lines: DataFrame) -> DataFrame:
-    """Corpus records with their validation outcome, each record_no once."""
-    classified = records.classify_lines(lines).select(
-        "record_no", "line", "w1", "w2", "w3", "n", "reason"
-    )
-    return classified.dropDuplicates(["record_no"])
+ARRIVALS_SCHEMA = f"{LINES_SCHEMA}, batch long"
+
+
+def _new_records(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """The stored batch without records that earlier batches had; copies within it remain."""
+    arrivals = read_parquet_or_empty(spark, f"{out_dir}/arrivals", ARRIVALS_SCHEMA)
+    arrived = arrivals.where(F.col("batch") == batch_id).select("record_no", "line")
+    earlier = arrivals.where(F.col("batch") < batch_id).select("record_no")
+    if not batch_id:
+        return arrived
+    # only numbers move; the few repeats are stored, so that they can be broadcast to the lines
+    repeats = arrived.select("record_no").join(earlier, "record_no", "left_semi").distinct()
+    return arrived.join(stage(repeats, f"{out_dir}/repeats/batch={batch_id}"), "record_no", "left_anti")
 
 
-def _write_batch(out_dir: str, extra: Callable[[DataFrame, int], None] | None):
+def _write_batch(spark: SparkSession, out_dir: str, extra: Callable[[SparkSession, int], None] | None):
+    """Handles batches in ``spark``: the session of a stream plans without adaptive execution."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rejects = batch.where(F.col("reason") != parse.USABLE).select("record_no", "line", "reason")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/arrivals/batch={batch_id}")
+        new = _new_records(spark, out_dir, batch_id)
+        rejects = records.dedupe_records(records.rejected_lines(new))
         rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        usable = batch.where(F.col("reason") == parse.USABLE)
-        counts.trigram_counts(usable).write.mode("overwrite").parquet(
-            f"{out_dir}/increments/batch={batch_id}"
-        )
-        batch.unpersist()
+        trigrams = counts.trigram_counts(records.corpus_records(new))
+        trigrams.write.mode("overwrite").parquet(f"{out_dir}/increments/batch={batch_id}")
         if extra is not None:
-            extra(batch.sparkSession, batch_id)
+            extra(spark, batch_id)
 
     return write
 
@@ -92,11 +100,8 @@ def start_ingest(
     ``after_batch(spark, batch_id)`` runs after each batch is stored (used to
     republish a model).
     """
-    use_rocksdb_state(lines.sparkSession)
-    writer = (
-        classified_once(lines)
-        .writeStream.foreachBatch(_write_batch(out_dir, after_batch))
-        .option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(_write_batch(lines.sparkSession, out_dir, after_batch)).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
