@@ -1,12 +1,12 @@
 """Putting totals next to the trigrams they describe.
 
-A pair total is computed once per pair by a partial-then-final sum and joined
-back on the pair, rather than as a window over the pair: a window would send
-every trigram of a hot context to one task, while the join with stored totals
-lets adaptive execution split a skewed partition of the trigram side and replicate the
-matching pair row. Word totals are stored for the same reason: a common word is in many pairs. The word totals c1 and n1 and the trailing-pair total n2
-depend only on (w2, w3), so they are attached to the (smaller) pair table
-first and the trigram table is joined once on (w2, w3).
+Both pairs of a trigram hold its middle word. So trigrams are moved once by that word,
+and windows give both pair totals where they lie. That would send every trigram of a
+common middle word to one task. Those few words are counted first, and their trigrams get
+totals by joins: a pair total is computed once per pair by a partial-then-final sum, stored,
+and joined back on the pair, which lets adaptive execution split a skewed partition of the
+trigram side and replicate the matching pair row. Word totals are stored for the same reason:
+a common word is in many pairs.
 
 The corpus total is one row (per group), so it is broadcast.
 """
@@ -15,13 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilex.config import run_dir
 from trilex.operators import counts
 from trilex.plans.staging import stage
 
+# A middle word is common if more trigrams hold it than a task should get: a 200th of all, within these bounds.
+COMMON_SHARE, FEWEST_COMMON, MOST_RARE = 200, 10_000, 4_000_000
+
 
 def _missing(word_col: str) -> Column:
     return F.raise_error(
@@ -75,11 +78,41 @@ def lower_order_pairs(trigrams: DataFrame, unigrams: DataFrame, by: Sequence[str
     return with_word_counts(pairs, unigrams, by)
 
 
+def common_middle_words(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The middle words (per group) of too many trigrams for one task; a few hundred at most, unless the table is huge."""
+    rows = trigrams.groupBy(*by, "w2").agg(F.count(F.lit(1)).alias("_rows"))
+    limit = trigrams.agg(F.greatest(F.lit(FEWEST_COMMON), F.least(F.lit(MOST_RARE), F.count(F.lit(1)) / COMMON_SHARE)).alias("_limit"))
+    return rows.crossJoin(F.broadcast(limit)).where(F.col("_rows") > F.col("_limit")).select(*by, "w2")
+
+
+def _totals_in_place(trigrams: DataFrame, unigrams: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add c2, n2, c1 and n1 to trigrams without common middle words."""
+    u2 = unigrams.select(*by, F.col("word").alias("w2"), F.col("n").alias("c1"))
+    u3 = unigrams.select(*by, F.col("word").alias("w3"), F.col("n").alias("n1"))
+    total = lambda *pair: F.sum("n3").over(Window.partitionBy(*by, *pair)).cast("long")
+    moved = trigrams.join(u3, [*by, "w3"], "left").repartition(*by, "w2")
+    return moved.withColumn("c2", total("w2", "w1")).withColumn("n2", total("w2", "w3")).join(u2, [*by, "w2"])
+
+
+def _totals_by_joins(trigrams: DataFrame, unigrams: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add c2, n2, c1 and n1 to trigrams whose middle words may be in any number of them."""
+    return with_prefix_count(trigrams, by).join(lower_order_pairs(trigrams, unigrams, by), [*by, "w2", "w3"])
+
+
 def trigram_statistics(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every trigram with n3, c2, n2, c1, n1 and c0, all derived from the trigrams."""
     unigrams = _stored(counts.unigram_counts(trigrams, by))
     total = counts.total_word_count(trigrams, by)
-    pairs = lower_order_pairs(trigrams, unigrams, by)
-    stats = with_prefix_count(trigrams, by).join(pairs, [*by, "w2", "w3"])
-    stats = with_total(stats, total, by)
-    return stats.select(*by, "w1", "w2", "w3", "n3", "c2", "n2", "c1", "n1", "c0")
+    common = _stored(common_middle_words(trigrams, by))
+    columns = [*by, "w1", "w2", "w3", "n3", "c2", "n2", "c1", "n1"]
+    if common.isEmpty():
+        stats = _totals_in_place(trigrams, unigrams, by)
+    else:
+        held = [*by, "w2"]
+        rare = trigrams.join(F.broadcast(common), held, "left_anti")
+        stats = _totals_in_place(rare, unigrams, by).select(*columns).unionByName(
+            _totals_by_joins(trigrams.join(F.broadcast(common), held, "left_semi"), unigrams, by).select(*columns)
+        )
+    # a pair total also counts rows that lack the third word, but such a row is no trigram
+    whole = stats.where(F.col("w1").isNotNull() & F.col("w3").isNotNull())
+    return with_total(whole, total, by).select(*columns, "c0")
