@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from trilex.operators import ranking, records, scoring
+from trilex.plans.staging import stage
 
 
 def plan_text(df) -> str:
@@ -48,3 +49,14 @@ def test_dedupe_is_hash_based(spark):
     plan = plan_text(records.usable_records(lines))
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan
+
+
+def test_sort_keys_stay_where_they_are(spark, monkeypatch):
+    """Rows are sorted by keys as long as their words, which need not be moved or stored."""
+    stored = []
+    monkeypatch.setattr(ranking, "stage", lambda df, path: (stored.append(df), stage(df, path))[1])
+    scores = spark.createDataFrame([("a", "b", "*", 0.5), ("a", "b", "c", 0.5), ("a", "b", "d", 0.9)], "w1 string, w2 string, w3 string, score double")
+    ranked = ranking.rank_continuations(scores, in_order=False)
+    assert {r.w3: r.rank for r in ranked.collect()} == {"d": 1, "*": 2, "c": 3}
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "_key0" not in plan[plan.index("RepartitionByExpression"):]
