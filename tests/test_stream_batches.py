@@ -79,3 +79,11 @@ def test_copies_in_later_batches_are_dropped_without_a_state_store(spark, tmp_pa
     assert [r.n3 for r in ingest.current_counts(spark, out).collect()] == [7]
     assert [r.record_no for r in ingest.quarantined(spark, out).collect()] == [2]
     assert not glob.glob(f"{tmp_path}/checkpoint/state/*")
+
+
+def test_models_of_a_stream_are_built_with_adaptive_plans(spark, lines, tmp_path):
+    adaptive = []
+    stream = ingest.corpus_stream(spark, f"{lines}/ngram_lines.parquet")
+    note = lambda session, _: adaptive.append(session.conf.get("spark.sql.adaptive.enabled"))
+    ingest.start_ingest(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), after_batch=note).awaitTermination()
+    assert adaptive == ["true"]
