@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from trilex.operators import scoring, statistics
+from trilex.operators import ranking, scoring, statistics
 from trilex.plans.staging import stage
 
 
@@ -41,3 +41,17 @@ def test_trigrams_without_common_words_move_twice(spark, tmp_path):
     plan = scoring.score_trigrams(trigrams(spark, tmp_path / "trigrams"))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(w2", plan)) <= 2
     assert not re.search(r"Exchange hashpartitioning\(w1", plan)
+
+
+@pytest.mark.parametrize("fewest", [100, 10_000])
+def test_unpublished_models_are_ranked_where_their_totals_are(spark, tmp_path, monkeypatch, fewest):
+    monkeypatch.setattr(statistics, "FEWEST_COMMON", fewest)
+    tri = trigrams(spark, tmp_path / "trigrams").withColumn("decade", F.lit(1990))
+    tri = stage(tri, str(tmp_path / "decades"))
+    ranked = ranking.ranked_model(tri, ("decade",))
+    want = ranking.rank_continuations(scoring.score_trigrams(tri, ("decade",)), ("decade",))
+    assert ranked.columns == want.columns
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, want.collect()))
+    if fewest == 10_000:
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange rangepartitioning" not in plan and not re.search(r"Exchange hashpartitioning\(decade#\d+, w1", plan)
