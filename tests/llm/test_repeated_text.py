@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from trilex.config import checkpoint_root
 from trilex.llm import repeated_text
 from trilex.llm.repeated_text import sorted_suffixes, without_repeats
 
@@ -92,3 +94,16 @@ def test_passage_in_all_texts_is_not_compared_in_one_piece(spark, monkeypatch):
 
 def test_no_documents(no_documents):
     assert without_repeats(no_documents).count() == 0
+
+
+def test_slices_are_not_kept(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(300))
+    texts = [f"{'xyz'[i]} {passage} {'uvw'[i]}" for i in range(3)]
+    runs = Path(checkpoint_root(spark).removeprefix("file:")) / "trilex-runs"
+    before = set(runs.glob("*/*"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = without_repeats(docs)
+    stored = set(runs.glob("*/*")) - before
+    assert stored and not any("bytes" in spark.read.parquet(str(t)).columns for t in stored)
+    assert {bytes(r.text_bytes) for r in left.collect()} == {b"xu", b"yv", b"zw"}

@@ -33,7 +33,7 @@ from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, shingles, text_blocks
 from trilex.llm.columns import hash_bucket
 from trilex.llm.components import components
-from trilex.plans.staging import stage
+from trilex.plans.staging import scratch_dir, stage
 
 COMMON_NGRAMS = 100_000  # how many of the most common n-grams are put last; any number gives the same result
 COMMON_IN_BLOCK = 8
@@ -238,17 +238,9 @@ def search_bins(sets: DataFrame, rule: Similarity) -> DataFrame:
     return sets.groupBy("bin").applyInArrow(search, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
-
-    ``component_id`` is the smallest id that links reach, itself included. A text
-    with fewer words than an n-gram has them all as one; texts that are null or have
-    no words have an empty set and link with nothing. Rows without an id link others
-    but give no component its id. Words are lower-cased in A-Z only.
-    """
+def component_ids(documents: DataFrame, named: DataFrame, rule: Similarity, folder: str) -> DataFrame:
+    """(node, component_id) for every set of the documents, which :func:`named_sets` has ``named``."""
     spark = documents.sparkSession
-    folder = run_dir(spark, "near-duplicates")
-    named = stage(named_sets(documents, rule, common_ngrams(documents, rule.words)), f"{folder}/named")
     nodes = named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.any_value("first").alias("first"))
     again = stage(found_again(nodes.select(F.explode("first").alias("gram"), "node")), f"{folder}/again")
     needed = named.where("node is not null").groupBy("node").agg(F.min("size").alias("size"))
@@ -310,7 +302,22 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> Da
     ids = nodes.select("node", "smallest").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = stage(ids, f"{folder}/ids")
     least = stage(ids.groupBy("component").agg(F.min("smallest").alias("component_id")), f"{folder}/least")
-    names = stage(ids.join(least, "component").select("node", "component_id"), f"{folder}/names")
+    return ids.join(least, "component").select("node", "component_id")
+
+
+def near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document.
+
+    ``component_id`` is the smallest id that links reach, itself included. A text
+    with fewer words than an n-gram has them all as one; texts that are null or have
+    no words have an empty set and link with nothing. Rows without an id link others
+    but give no component its id. Words are lower-cased in A-Z only.
+    """
+    spark = documents.sparkSession
+    folder = run_dir(spark, "near-duplicates")
+    named = stage(named_sets(documents, rule, common_ngrams(documents, rule.words)), f"{folder}/named")
+    with scratch_dir(spark, "components") as scratch:
+        names = stage(component_ids(documents, named, rule, scratch), f"{folder}/names")
     return named.join(names, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from trilex.config import run_dir
 from trilex.llm.blocks import Joined, SpanHash, text_blocks
 from trilex.llm.columns import broadcast_if_small, free_names
-from trilex.plans.staging import stage
+from trilex.plans.staging import scratch_dir, stage
 
 BLOCK = SEGMENT = 1 << 18
 PLACE_BITS = 24
@@ -230,8 +230,10 @@ def without_repeats(documents: DataFrame, length: int = 200, whole_characters: b
     copies = texts.groupBy("text_key").count()
     copied = copies.where("count > 1").select("text_key", F.lit(True).alias("copied"))
     span = F.struct("from", "to").alias("span")
-    spans = repeated_spans(texts, length, folder).select("text_key", span).distinct()
-    spans = stage(spans.groupBy("text_key").agg(F.collect_list("span").alias("spans")), f"{folder}/spans")
+    # slices take several times the space of the texts, so they go before the texts are moved
+    with scratch_dir(documents.sparkSession, "slices") as scratch:
+        spans = repeated_spans(texts, length, scratch).select("text_key", span).distinct()
+        spans = stage(spans.groupBy("text_key").agg(F.collect_list("span").alias("spans")), f"{folder}/spans")
     plain = documents.drop(*ADDED)
     kept_columns = plain.columns
     key, own_spans, own_copied = free_names(plain, "text_key", "spans", "copied")

@@ -11,7 +11,12 @@ needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trilex.config import run_dir
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -20,6 +25,20 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that only the ``with`` block needs; it is deleted when the block ends.
+
+    What the block returns must be staged elsewhere.
+    """
+    folder = run_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def path_exists(spark, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm
